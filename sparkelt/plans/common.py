@@ -21,16 +21,25 @@ from sparkelt.sources.warehouse import Warehouse, fresh_warehouse
 NEXT_RUN_UTC = dt.datetime(2024, 11, 7, 13, 0)
 
 
+class RunInterrupted(RuntimeError):
+    """Raised when a run is stopped on purpose before one of its writes."""
+
+
 class Job:
-    """Inputs, clock and output warehouse of one job invocation."""
+    """Inputs, clock and output warehouse of one job invocation.
+
+    ``stop_before`` names a write (``"<layer>:<table>"``) before which the
+    job stops with :class:`RunInterrupted`, as a crash there would.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, run_at_utc: dt.datetime = NEXT_RUN_UTC,
-                 warehouse: Warehouse | None = None):
+                 warehouse: Warehouse | None = None, stop_before: str | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.clock: RunClock = run_clock(run_at_utc)
         self._warehouse = warehouse
+        self.stop_before = stop_before
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -42,4 +51,10 @@ class Job:
         return self._warehouse
 
     def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        if self.stop_before == f"{layer}:{table}":
+            raise RunInterrupted(self.stop_before)
         return self.warehouse.write(df, layer, table, self.clock.tag)
+
+    def restarted(self) -> "Job":
+        """The same run started again on the same warehouse."""
+        return Job(self.spark, self.tables_dir, self.clock.utc, warehouse=self.warehouse)

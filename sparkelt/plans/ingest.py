@@ -22,17 +22,13 @@ from pyspark.sql import functions as F
 from sparkelt.functions.conversion import DECIMAL_SHAPE, converted, fails
 from sparkelt.functions.timefns import retention_cutoff, to_local_time, ts_lit
 from sparkelt.operators.snapshot import purge_retention
-from sparkelt.plans.common import Job
+from sparkelt.plans.common import Job, RunInterrupted
 from sparkelt.sources import stage
 from sparkelt.tables import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STAGED, STORES, TableSpec
 
 LEDGER_COLUMNS = ["file_path", "size_bytes", "modified_at", "loaded_at_utc"]
 
 
-class RunInterrupted(RuntimeError):
-    """Raised when a run is stopped on purpose before a step."""
-
-
 # ---------------------------------------------------------------- operators
 
 
@@ -68,8 +64,8 @@ def table_files(stage_files: DataFrame, spec: TableSpec) -> DataFrame:
     return stage_files.where(stage.table_name(F.col("file_path")) == spec.file_prefix)
 
 
-def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataFrame, ledger: DataFrame,
-               stop_before: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
+def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataFrame,
+               ledger: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Append the table's new stage files to staging and purge expired rows.
 
     Returns the staging snapshot, the ledger rows of the files loaded and
@@ -85,11 +81,7 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
         files = files.limit(0)
     else:
         new = records
-    if stop_before == "loads":
-        raise RunInterrupted("loads")
     loads = job.write(typed_rows(new, spec).withColumn("loaded_at", loaded_at), "loads", spec.stage_table)
-    if stop_before == "staging":
-        raise RunInterrupted("staging")
     rows = staging.select(*spec.names, "loaded_at").unionByName(loads.select(*spec.names, "loaded_at"))
     kept = purge_retention(rows, retention_cutoff(job.clock.today))
     staged = job.write(kept, "staging", spec.stage_table)
@@ -256,11 +248,7 @@ def local_load_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staging_job(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
-    job = Job(spark, tables_dir)
-    ledger = job.table("load_ledger")
-    staged, loaded, _ = load_table(job, spec, job.table(spec.stage_table), _stage(job), ledger)
-    extend_ledger(job, ledger, [loaded])
-    return staged
+    return _load_and_record(Job(spark, tables_dir), spec)
 
 
 def refresh_staging_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,20 +276,23 @@ def refresh_staging_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staging_job(spark, tables_dir, CALENDAR)
 
 
-def resume_staging_load(spark: SparkSession, tables_dir: str, stop_before: str = "staging") -> DataFrame:
-    """Stop the sales staging load before ``stop_before``, restart it, and return the final staging.
+def resume_staging_load(spark: SparkSession, tables_dir: str, stop_before: str = "staging:sales_stage") -> DataFrame:
+    """Stop the sales staging load before one of its writes, restart it, return the final staging.
 
-    The restarted run finds the steps its first attempt committed and reuses
+    The restarted run finds the writes its first attempt committed and reuses
     them, so every new file is appended exactly once and the ledger gets one
     row per loaded file version.
     """
-    job = Job(spark, tables_dir)
-    ledger = job.table("load_ledger")
+    job = Job(spark, tables_dir, stop_before=stop_before)
     try:
-        load_table(job, SALES, job.table(SALES.stage_table), _stage(job), ledger, stop_before=stop_before)
+        _load_and_record(job, SALES)
     except RunInterrupted:
         pass
-    restarted = Job(spark, tables_dir, job.clock.utc, warehouse=job.warehouse)
-    staged, loaded, _ = load_table(restarted, SALES, restarted.table(SALES.stage_table), _stage(restarted), ledger)
-    extend_ledger(restarted, ledger, [loaded])
+    return _load_and_record(job.restarted(), SALES)
+
+
+def _load_and_record(job: Job, spec: TableSpec) -> DataFrame:
+    ledger = job.table("load_ledger")
+    staged, loaded, _ = load_table(job, spec, job.table(spec.stage_table), _stage(job), ledger)
+    extend_ledger(job, ledger, [loaded])
     return staged

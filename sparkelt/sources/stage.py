@@ -134,3 +134,8 @@ def read_stage_dir(spark: SparkSession, root: str) -> DataFrame:
 
 def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+
+
+def table_files_of(stage_files: DataFrame, prefix: str) -> DataFrame:
+    """The stage files of one export table."""
+    return stage_files.where(table_name(F.col("file_path")) == prefix)

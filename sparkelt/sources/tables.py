@@ -20,3 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's folder read as a stream of arriving Parquet files."""
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)

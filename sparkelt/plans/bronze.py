@@ -75,3 +75,26 @@ def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = bronze_table(job.table(SALES.stage_table), SALES)
     customers = bronze_table(job.table(CUSTOMERS.stage_table), CUSTOMERS)
     return job.write(orphans(sales, customers, "customer_id"), "quarantine", "orphan_sales")
+
+
+# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+
+def _latest_day_sql(spec: TableSpec) -> str:
+    cols = ", ".join(spec.names)
+    return (f"SELECT {cols}, MAX(loaded_at) AS loaded_at FROM {spec.stage_table} "
+            f"WHERE CAST(loaded_at AS DATE) = (SELECT MAX(CAST(loaded_at AS DATE)) FROM {spec.stage_table}) "
+            f"GROUP BY {cols}")
+
+
+REFRESH_BRONZE_CUSTOMERS_SQL = _latest_day_sql(CUSTOMERS)
+REFRESH_BRONZE_PRODUCTS_SQL = _latest_day_sql(PRODUCTS)
+REFRESH_BRONZE_STORES_SQL = _latest_day_sql(STORES)
+REFRESH_BRONZE_CALENDAR_SQL = _latest_day_sql(CALENDAR)
+REFRESH_BRONZE_SALES_SQL = f"""
+WITH b AS ({_latest_day_sql(SALES)}), c AS ({_latest_day_sql(CUSTOMERS)})
+SELECT * FROM b WHERE (customer_id NOT IN (SELECT customer_id FROM c)) IS NOT TRUE
+"""
+ORPHAN_SALES_SQL = f"""
+WITH b AS ({_latest_day_sql(SALES)}), c AS ({_latest_day_sql(CUSTOMERS)})
+SELECT * FROM b WHERE (customer_id NOT IN (SELECT customer_id FROM c)) IS TRUE
+"""

@@ -242,3 +242,110 @@ def silver_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  skipped.cast("bigint").alias("skipped"), "unchanged"))
     return reduce(lambda a, b: a.unionByName(b), frames).select(
         "table_name", *[F.col(c).cast("bigint") for c in ("closed", "reopened", "added", "skipped", "unchanged")])
+
+
+# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+
+def _bronze_sql(spec: TableSpec) -> str:
+    cols = ", ".join(spec.names)
+    return (f"SELECT {cols}, MAX(loaded_at) AS loaded_at FROM {spec.stage_table} "
+            f"WHERE CAST(loaded_at AS DATE) = (SELECT MAX(CAST(loaded_at AS DATE)) FROM {spec.stage_table}) "
+            f"GROUP BY {cols}")
+
+
+def _same(a: str, b: str, cols) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+
+def _dimension_changes_sql(spec: TableSpec) -> str:
+    match = ", ".join(spec.match_cols)
+    name = spec.name_col
+    return f"""
+WITH b AS ({_bronze_sql(spec)}),
+     cur AS (SELECT * FROM {spec.scd_table} WHERE current_flag_status = 'True'),
+     k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {match} ORDER BY loaded_at DESC, {name} ASC NULLS LAST) AS rn
+           FROM b)
+SELECT 'INSERT' AS action, {", ".join(spec.names)} FROM k
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM cur WHERE {_same("cur", "k", spec.match_cols)})
+UNION ALL
+SELECT 'DELETE' AS action, {", ".join(spec.names)} FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE {_same("b", "cur", spec.match_cols)})
+"""
+
+
+CAPTURE_CUSTOMER_CHANGES_SQL = _dimension_changes_sql(CUSTOMERS)
+CAPTURE_PRODUCT_CHANGES_SQL = _dimension_changes_sql(PRODUCTS)
+CAPTURE_STORE_CHANGES_SQL = _dimension_changes_sql(STORES)
+
+_SALES_BRONZE_SQL = f"""
+SELECT * FROM ({_bronze_sql(SALES)}) s
+WHERE (customer_id NOT IN (SELECT customer_id FROM ({_bronze_sql(CUSTOMERS)}) c)) IS NOT TRUE
+"""
+
+CAPTURE_SALES_CHANGES_SQL = f"""
+WITH b AS ({_SALES_BRONZE_SQL}),
+     cur AS (SELECT * FROM sales_scd WHERE current_flag_status = 'True'),
+     k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY product_id ASC NULLS LAST,
+                  customer_id ASC NULLS LAST, store_id ASC NULLS LAST, t_date ASC NULLS LAST,
+                  quantity ASC NULLS LAST) AS rn FROM b)
+SELECT 'INSERT' AS action, transaction_id, product_id, customer_id, store_id, t_date, quantity FROM k
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM cur WHERE cur.transaction_id IS NOT DISTINCT FROM k.transaction_id)
+UNION ALL
+SELECT 'DELETE', transaction_id, NULL, NULL, NULL, NULL, NULL FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.transaction_id IS NOT DISTINCT FROM cur.transaction_id)
+"""
+
+ASSIGN_CUSTOMER_KEYS_SQL = f"""
+WITH ch AS ({CAPTURE_CUSTOMER_CHANGES_SQL}),
+     n AS (SELECT customer_id, date_of_birth FROM ch WHERE action = 'INSERT' AND NOT EXISTS (
+             SELECT 1 FROM customer_scd s WHERE {_same("s", "ch", CUSTOMERS.match_cols)}))
+SELECT customer_id, date_of_birth,
+       (SELECT COALESCE(MAX(surrogate_key), 0) FROM customer_scd)
+       + ROW_NUMBER() OVER (ORDER BY customer_id ASC NULLS FIRST, date_of_birth ASC NULLS FIRST) AS surrogate_key
+FROM n
+"""
+
+LOOKUP_SALES_SURROGATE_KEYS_SQL = f"""
+SELECT s.transaction_id, c.surrogate_key AS customer_surrogate_key, p.surrogate_key AS product_surrogate_key,
+       st.surrogate_key AS store_surrogate_key, s.t_date, s.quantity
+FROM ({_SALES_BRONZE_SQL}) s
+JOIN customer_scd c ON s.customer_id = c.customer_id AND c.current_flag_status = 'True'
+JOIN product_scd p ON s.product_id = p.product_id AND p.current_flag_status = 'True'
+JOIN store_scd st ON s.store_id = st.store_id AND st.current_flag_status = 'True'
+"""
+
+
+def _refresh_dimension_sql(spec: TableSpec) -> str:
+    cols = ", ".join(spec.names)
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in spec.match_cols)
+    now = "TIMESTAMP '2024-11-07 07:00:00'"
+    return f"""
+WITH ch AS ({_dimension_changes_sql(spec)}),
+     reopen AS (SELECT MAX(s.surrogate_key) AS sk FROM {spec.scd_table} s
+                WHERE s.current_flag_status = 'False'
+                  AND EXISTS (SELECT 1 FROM ch WHERE ch.action = 'INSERT' AND {_same("s", "ch", spec.match_cols)})
+                GROUP BY {", ".join("s." + c for c in spec.match_cols)}),
+     closing AS (SELECT s.surrogate_key AS sk FROM {spec.scd_table} s
+                 WHERE s.current_flag_status = 'True'
+                   AND EXISTS (SELECT 1 FROM ch WHERE ch.action = 'DELETE' AND {_same("s", "ch", spec.match_cols)})),
+     fresh AS (SELECT {cols} FROM ch WHERE ch.action = 'INSERT'
+               AND NOT EXISTS (SELECT 1 FROM {spec.scd_table} s WHERE {_same("s", "ch", spec.match_cols)}))
+SELECT surrogate_key, {cols},
+       CASE WHEN surrogate_key IN (SELECT sk FROM reopen) THEN {now} ELSE start_time END AS start_time,
+       CASE WHEN surrogate_key IN (SELECT sk FROM closing) THEN {now}
+            WHEN surrogate_key IN (SELECT sk FROM reopen) THEN TIMESTAMP '9999-12-31 00:00:00'
+            ELSE end_time END AS end_time,
+       CASE WHEN surrogate_key IN (SELECT sk FROM closing) THEN 'False'
+            WHEN surrogate_key IN (SELECT sk FROM reopen) THEN 'True'
+            ELSE current_flag_status END AS current_flag_status
+FROM {spec.scd_table}
+UNION ALL
+SELECT (SELECT COALESCE(MAX(surrogate_key), 0) FROM {spec.scd_table}) + ROW_NUMBER() OVER (ORDER BY {order}),
+       {cols}, {now}, TIMESTAMP '9999-12-31 00:00:00', 'True'
+FROM fresh
+"""
+
+
+REFRESH_SILVER_CUSTOMERS_SQL = _refresh_dimension_sql(CUSTOMERS)
+REFRESH_SILVER_PRODUCTS_SQL = _refresh_dimension_sql(PRODUCTS)
+REFRESH_SILVER_STORES_SQL = _refresh_dimension_sql(STORES)

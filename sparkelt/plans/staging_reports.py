@@ -241,3 +241,106 @@ def hot_values(df: DataFrame, cols, min_share: float = HOT_SHARE) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter customer, product and store ids of sales staging, with their share of rows."""
     return hot_values(Job(spark, tables_dir).table(SALES.stage_table), ["customer_id", "product_id", "store_id"])
+
+
+# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+
+SALES_COLS_SQL = "transaction_id, product_id, customer_id, store_id, t_date, quantity"
+
+LATEST_STAGING_BATCH_SQL = """
+SELECT * FROM sales_stage
+WHERE CAST(loaded_at AS DATE) = (SELECT MAX(CAST(loaded_at AS DATE)) FROM sales_stage)
+"""
+
+DEDUPE_STAGING_SALES_SQL = f"""
+SELECT {SALES_COLS_SQL}, MAX(loaded_at) AS loaded_at FROM sales_stage GROUP BY {SALES_COLS_SQL}
+"""
+
+PURGE_STAGING_RETENTION_SQL = """
+SELECT * FROM sales_stage WHERE (loaded_at < TIMESTAMP '2024-10-31 00:00:00') IS NOT TRUE
+"""
+
+
+def _per_table(template: str) -> str:
+    return "\nUNION ALL\n".join(template.format(t=spec.stage_table, id=spec.id_col,
+                                                cols=", ".join(spec.names)) for spec in STAGED)
+
+
+LATEST_LOAD_DATES_SQL = _per_table("""
+SELECT '{t}' AS table_name, m.d AS latest_load_date,
+       (SELECT COUNT(DISTINCT loaded_at) FROM {t} WHERE CAST(loaded_at AS DATE) = m.d) AS load_count,
+       (SELECT COUNT(*) FROM {t} WHERE CAST(loaded_at AS DATE) = m.d) AS row_count
+FROM (SELECT MAX(CAST(loaded_at AS DATE)) AS d FROM {t}) m
+""")
+
+MISSING_LOAD_DAYS_SQL = _per_table("""
+SELECT * FROM (
+  WITH d AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS d FROM {t} WHERE loaded_at IS NOT NULL),
+       cal AS (SELECT CAST(g AS DATE) AS d
+               FROM (SELECT MIN(d) AS lo, MAX(d) AS hi FROM d) s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) t(g))
+  SELECT '{t}' AS table_name, cal.d AS missing_date, (SELECT MIN(d.d) FROM d WHERE d.d > cal.d) AS next_load_date
+  FROM cal WHERE cal.d NOT IN (SELECT d FROM d))
+""")
+
+STAGING_QUALITY_REPORT_SQL = _per_table("""
+SELECT * FROM (
+  WITH r AS (SELECT CAST(loaded_at AS DATE) AS load_date, {cols}, COUNT(*) AS copies FROM {t} GROUP BY ALL),
+       i AS (SELECT load_date, {id}, COUNT(*) AS variants, SUM(copies) AS copies FROM r GROUP BY ALL),
+       s AS (SELECT load_date, SUM(copies) AS row_count, SUM(variants) AS distinct_rows,
+                    COALESCE(SUM(CASE WHEN {id} IS NULL THEN copies END), 0) AS null_ids,
+                    COUNT({id}) AS distinct_ids,
+                    COUNT(CASE WHEN {id} IS NOT NULL AND variants > 1 THEN 1 END) AS conflicting_ids
+             FROM i GROUP BY load_date),
+       l AS (SELECT CAST(loaded_at AS DATE) AS load_date, COUNT(DISTINCT loaded_at) AS load_count FROM {t} GROUP BY 1)
+  SELECT '{t}' AS table_name, s.load_date, CAST(row_count AS BIGINT) AS row_count, load_count,
+         CAST(row_count - distinct_rows AS BIGINT) AS repeated_rows, CAST(null_ids AS BIGINT) AS null_ids,
+         distinct_ids, conflicting_ids
+  FROM s JOIN l ON s.load_date IS NOT DISTINCT FROM l.load_date)
+""")
+
+LATE_SALES_SQL = """
+WITH f AS (SELECT transaction_id, MIN(CAST(loaded_at AS DATE)) AS first_load_date
+           FROM sales_stage WHERE transaction_id IS NOT NULL GROUP BY 1),
+     t AS (SELECT f.transaction_id, f.first_load_date, MIN(s.t_date) AS t_date
+           FROM f JOIN sales_stage s
+             ON s.transaction_id = f.transaction_id AND CAST(s.loaded_at AS DATE) = f.first_load_date
+           GROUP BY 1, 2)
+SELECT transaction_id, t_date, first_load_date, CAST(first_load_date - t_date AS INTEGER) AS days_late
+FROM t
+WHERE first_load_date <> (SELECT MIN(CAST(loaded_at AS DATE)) FROM sales_stage) AND first_load_date - t_date > 1
+"""
+
+DIFF_STAGING_SNAPSHOTS_SQL = f"""
+WITH d AS (SELECT MAX(CAST(loaded_at AS DATE)) AS b FROM sales_stage),
+     p AS (SELECT MAX(CAST(loaded_at AS DATE)) AS a FROM sales_stage WHERE CAST(loaded_at AS DATE) < (SELECT b FROM d)),
+     bs AS (SELECT {SALES_COLS_SQL} FROM sales_stage WHERE CAST(loaded_at AS DATE) = (SELECT b FROM d)),
+     a_s AS (SELECT {SALES_COLS_SQL} FROM sales_stage WHERE CAST(loaded_at AS DATE) = (SELECT a FROM p))
+SELECT 'INSERT' AS action, * FROM (SELECT * FROM bs EXCEPT ALL SELECT * FROM a_s)
+UNION ALL
+SELECT 'DELETE' AS action, * FROM (SELECT * FROM a_s EXCEPT ALL SELECT * FROM bs)
+"""
+
+NET_SALES_CHANGES_SQL = f"""
+WITH e AS (SELECT DISTINCT {SALES_COLS_SQL} FROM sales_stage
+           WHERE CAST(loaded_at AS DATE) = (SELECT MIN(CAST(loaded_at AS DATE)) FROM sales_stage)),
+     l AS (SELECT DISTINCT {SALES_COLS_SQL} FROM sales_stage
+           WHERE CAST(loaded_at AS DATE) = (SELECT MAX(CAST(loaded_at AS DATE)) FROM sales_stage))
+SELECT *, CAST(1 AS BIGINT) AS net FROM (SELECT * FROM l EXCEPT SELECT * FROM e)
+UNION ALL
+SELECT *, CAST(-1 AS BIGINT) AS net FROM (SELECT * FROM e EXCEPT SELECT * FROM l)
+"""
+
+VALIDATE_CALENDAR_SQL = """
+WITH c AS (SELECT id, date FROM calendar_stage
+           WHERE CAST(loaded_at AS DATE) = (SELECT MAX(CAST(loaded_at AS DATE)) FROM calendar_stage))
+SELECT 'missing' AS issue, CAST(g AS DATE) AS date, CAST(0 AS BIGINT) AS occurrences
+FROM (SELECT MIN(date) AS lo, MAX(date) AS hi FROM c) s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) t(g)
+WHERE CAST(g AS DATE) NOT IN (SELECT date FROM c WHERE date IS NOT NULL)
+UNION ALL
+SELECT 'repeated', date, COUNT(*) FROM c WHERE date IS NOT NULL GROUP BY date HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'id_mismatch', date, COUNT(*) FROM c
+WHERE date IS NOT NULL AND id IS DISTINCT FROM CAST(strftime(date, '%y%m%d') AS DECIMAL(6,0)) GROUP BY date
+UNION ALL
+SELECT 'null_date', NULL, COUNT(*) FROM c WHERE date IS NULL HAVING COUNT(*) > 0
+"""

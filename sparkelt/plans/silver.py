@@ -110,7 +110,9 @@ def refresh_sales_fact(sales_scd: DataFrame, changes: DataFrame, dims: dict[str,
 
 def _dimension_job(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
     job = Job(spark, tables_dir)
-    changes = dimension_changes(bronze_from_job(job, spec), job.table(spec.scd_table), spec)
+    bronze = job.write(bronze_from_job(job, spec), "bronze", spec.bronze_table)
+    changes = job.write(dimension_changes(bronze, job.table(spec.scd_table), spec), "silver_changes",
+                        spec.scd_table)
     merged = refresh_dimension(job.table(spec.scd_table), changes, spec, job.clock.local)
     return job.write(merged, "silver", spec.scd_table)
 
@@ -167,13 +169,19 @@ def refresh_silver_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
                    now: dt.datetime, layer: str = "silver") -> dict[str, DataFrame]:
-    """Merge bronze into the four silver tables, dimensions first; write each one."""
+    """Merge bronze into the four silver tables, dimensions first; write each one.
+
+    Each table's change feed is written first: the merge reads it several
+    times, and it documents what the run applied.
+    """
     out = {}
+    feeds = f"{layer}_changes"
     for spec in DIMENSIONS:
-        changes = dimension_changes(bronze[spec.entity], silver[spec.entity], spec)
+        changes = job.write(dimension_changes(bronze[spec.entity], silver[spec.entity], spec), feeds,
+                            spec.scd_table)
         merged = refresh_dimension(silver[spec.entity], changes, spec, now)
         out[spec.entity] = job.write(merged, layer, spec.scd_table)
-    changes = sales_changes(bronze[SALES.entity], silver[SALES.entity])
+    changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
     fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, out, now)
     out[SALES.entity] = job.write(fact, layer, SALES.scd_table)
     out["skipped"] = job.write(skipped, "quarantine", "unmatched_sales")
@@ -181,7 +189,8 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
 
 
 def _silver_inputs(job: Job) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    bronze = {spec.entity: bronze_from_job(job, spec) for spec in (*DIMENSIONS, SALES)}
+    bronze = {spec.entity: job.write(bronze_from_job(job, spec), "bronze", spec.bronze_table)
+              for spec in (*DIMENSIONS, SALES)}
     silver = {spec.entity: job.table(spec.scd_table) for spec in (*DIMENSIONS, SALES)}
     return bronze, silver
 

@@ -33,7 +33,7 @@ from sparkelt.operators.changes import DELETE, INSERT, diff_multisets
 from sparkelt.operators.scd import FALSE, TRUE, assign_surrogate_keys, max_key
 from sparkelt.operators.snapshot import dedupe_latest, keep_unless, latest_batch, max_load_date
 from sparkelt.plans.common import Job
-from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, STORES, TableSpec
+from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, TableSpec
 
 
 class MergeConflict(RuntimeError):

@@ -15,13 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.functions.timefns import load_date, local_wall_clock
-from sparkelt.operators.snapshot import dedupe_latest
+from sparkelt.functions.timefns import load_date
+from sparkelt.operators.snapshot import dedupe_latest, purge_orphans
 from sparkelt.plans.bronze import bronze_table, sales_bronze
 from sparkelt.plans.common import Job, RunInterrupted
 from sparkelt.plans.ingest import extend_ledger, load_table
 from sparkelt.plans.silver import refresh_silver
-from sparkelt.operators.snapshot import purge_orphans
 from sparkelt.tables import CALENDAR, CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, STAGED, STORES
 
 SILVER_SPECS = (*DIMENSIONS, SALES)
@@ -102,7 +101,8 @@ def replay_silver(spark: SparkSession, staging: dict[str, DataFrame], silver_sch
                 bronze[spec.entity] = dedupe_latest(rows, spec.names)
         bronze_day = dict(bronze)
         bronze_day[SALES.entity] = purge_orphans(bronze[SALES.entity], bronze[CUSTOMERS.entity], "customer_id")
-        written = refresh_silver(day_job, bronze_day, silver, day_job.clock.local, layer="replay")
+        written = refresh_silver(day_job, bronze_day, silver, day_job.clock.local, layer="replay",
+                                 quarantine=False)
         silver = {spec.entity: written[spec.entity] for spec in SILVER_SPECS}
     return silver
 

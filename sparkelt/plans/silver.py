@@ -168,7 +168,7 @@ def refresh_silver_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
-                   now: dt.datetime, layer: str = "silver") -> dict[str, DataFrame]:
+                   now: dt.datetime, layer: str = "silver", quarantine: bool = True) -> dict[str, DataFrame]:
     """Merge bronze into the four silver tables, dimensions first; write each one.
 
     Each table's change feed is written first: the merge reads it several
@@ -184,7 +184,7 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
     changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
     fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, out, now)
     out[SALES.entity] = job.write(fact, layer, SALES.scd_table)
-    out["skipped"] = job.write(skipped, "quarantine", "unmatched_sales")
+    out["skipped"] = job.write(skipped, "quarantine", "unmatched_sales") if quarantine else skipped
     return out
 
 

@@ -14,12 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkelt.functions.timefns import load_date
-from sparkelt.operators.changes import DELETE, INSERT, change_log, explode_signed, net_changes
+from sparkelt.functions.timefns import load_date, retention_cutoff
+from sparkelt.operators.changes import change_log, explode_signed, net_changes
 from sparkelt.operators.snapshot import dedupe_latest, latest_batch, purge_retention
 from sparkelt.plans.common import Job
 from sparkelt.tables import CALENDAR, SALES, STAGED
-from sparkelt.functions.timefns import retention_cutoff
 
 
 def _union_all(frames) -> DataFrame:

@@ -55,6 +55,11 @@ class Job:
             raise RunInterrupted(self.stop_before)
         return self.warehouse.write(df, layer, table, self.clock.tag)
 
+    def write_listing(self, files: list[str], layer: str, table: str) -> list[str]:
+        if self.stop_before == f"{layer}:{table}":
+            raise RunInterrupted(self.stop_before)
+        return self.warehouse.write_listing(files, layer, table, self.clock.tag)
+
     def restarted(self) -> "Job":
         """The same run started again on the same warehouse."""
         return Job(self.spark, self.tables_dir, self.clock.utc, warehouse=self.warehouse)

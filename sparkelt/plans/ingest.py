@@ -14,6 +14,7 @@ the ledger ends with exactly one row per loaded file version.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,10 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
     """Append the table's new stage files to staging and purge expired rows.
 
     Returns the staging snapshot, the ledger rows of the files loaded and
-    whether the load was aborted by a value that does not convert.
+    whether the load was aborted by a value that does not convert.  Only the
+    new rows are written: the snapshot lists the previous snapshot's files plus
+    this run's load folder, and retention is a filter on read (row groups of
+    expired loads are skipped by their statistics).
     """
     files = table_files(stage.new_files(stage_files, ledger), spec).select(
         "file_path", "size_bytes", "modified_at", "content")
@@ -82,14 +86,38 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
     else:
         new = records
     loads = job.write(typed_rows(new, spec).withColumn("loaded_at", loaded_at), "loads", spec.stage_table)
-    rows = staging.select(*spec.names, "loaded_at").unionByName(loads.select(*spec.names, "loaded_at"))
-    kept = purge_retention(rows, retention_cutoff(job.clock.today))
-    staged = job.write(kept, "staging", spec.stage_table)
+    cutoff = retention_cutoff(job.clock.today)
+    kept = [f for f in staging.inputFiles() if not _expired_load(f, spec, cutoff)]
+    listing = job.write_listing(kept + loads.inputFiles(), "staging", spec.stage_table)
+    staged = purge_retention(read_staging(job.spark, listing, spec), cutoff)
     ledger_rows = files.select("file_path", "size_bytes", "modified_at",
                                ts_lit(job.clock.utc).alias("loaded_at_utc"))
     return staged, ledger_rows, failed
 
 
+def read_staging(spark: SparkSession, files: list[str], spec: TableSpec) -> DataFrame:
+    """A staging snapshot from its files, in the table's staging schema."""
+    return spark.read.schema(spec.stage_schema).parquet(*files)
+
+
+def _expired_load(path: str, spec: TableSpec, cutoff) -> bool:
+    """True for a file of one of this warehouse's own loads that lies wholly before ``cutoff``.
+
+    A load folder is tagged with its run's UTC time; its local load time is
+    at most a day earlier, so a folder two days older than the cutoff holds only
+    expired rows.  Other files are kept and filtered on read.
+    """
+    marker = f"/loads/{spec.stage_table}/"
+    if marker not in path:
+        return False
+    tag = path.split(marker, 1)[1].split("/", 1)[0]
+    try:
+        run_day = dt.datetime.strptime(tag[:8], "%Y%m%d")
+    except ValueError:
+        return False
+    return run_day < cutoff - dt.timedelta(days=2)
+
+
 def extend_ledger(job: Job, ledger: DataFrame, loaded: list[DataFrame]) -> DataFrame:
     rows = reduce(lambda a, b: a.unionByName(b), [ledger.select(*LEDGER_COLUMNS), *loaded])
     return job.write(rows, "staging", "load_ledger")

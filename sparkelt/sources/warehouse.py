@@ -92,6 +92,24 @@ class Warehouse:
         self._fs.touch(f"{run_dir}/{MARKER}.{attempt}")
         return self.read(layer, table, run_tag)
 
+    def write_listing(self, files: list[str], layer: str, table: str, run_tag: str) -> list[str]:
+        """Commit a snapshot made of existing immutable Parquet files, without copying them.
+
+        The listing itself is a one-column Parquet table of file paths (one row
+        per file, so it stays small next to the data it names).
+        """
+        if not self.committed(layer, table, run_tag):
+            run_dir = self._run_dir(layer, table, run_tag)
+            attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+            rows = [(f,) for f in sorted(set(files))]
+            self.spark.createDataFrame(rows, "path string").coalesce(1).write.mode("errorifexists").parquet(
+                f"{run_dir}/{attempt}")
+            self._fs.touch(f"{run_dir}/{MARKER}.{attempt}")
+        return self.read_listing(layer, table, run_tag)
+
+    def read_listing(self, layer: str, table: str, run_tag: str) -> list[str]:
+        return sorted(r.path for r in self.read(layer, table, run_tag).collect())
+
     def runs(self, layer: str, table: str) -> list[str]:
         """Committed run tags of a table, oldest first."""
         tags = self._fs.list_dirs(self._table_dir(layer, table))

@@ -48,3 +48,20 @@ def test_replayed_silver_has_one_current_version_per_key(spark, small_dir):
     current = customers.where("current_flag_status = 'True'")
     assert current.count() == current.select("customer_id", "date_of_birth").distinct().count()
     assert customers.select("surrogate_key").distinct().count() == customers.count()
+
+
+def test_staging_listing_drops_expired_loads_and_writes_only_new_rows(spark, small_dir):
+    import datetime as dt
+
+    first = Job(spark, small_dir, dt.datetime(2024, 11, 7, 13))
+    ledger = first.table("load_ledger")
+    staged, loaded, _ = ingest.load_table(first, SALES, first.table(SALES.stage_table), first.table("stage_files"),
+                                          ledger)
+    own = [f for f in staged.inputFiles() if "/loads/" in f]
+    assert own and all("/loads/sales_stage/20241107" in f for f in own)
+    ledger = ledger.unionByName(loaded)
+    later = Job(spark, small_dir, dt.datetime(2024, 11, 19, 13), warehouse=first.warehouse)
+    staged2, loaded2, _ = ingest.load_table(later, SALES, staged, later.table("stage_files"), ledger)
+    assert loaded2.count() == 0
+    assert not any("/loads/sales_stage/20241107" in f for f in staged2.inputFiles())
+    assert staged2.where(F.col("loaded_at") < F.lit("2024-11-12").cast("timestamp_ntz")).count() == 0

@@ -50,6 +50,11 @@ class _FileSystem:
     def list_dirs(self, path: str) -> list[str]:
         return self.list_names(path, dirs=True)
 
+    def glob_parents(self, pattern: str) -> list[str]:
+        """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+        found = self._fs.globStatus(self._path_cls(pattern))
+        return sorted({f.getPath().getParent().getName() for f in (found or [])})
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -112,8 +117,7 @@ class Warehouse:
 
     def runs(self, layer: str, table: str) -> list[str]:
         """Committed run tags of a table, oldest first."""
-        tags = self._fs.list_dirs(self._table_dir(layer, table))
-        return [t for t in tags if self.committed(layer, table, t)]
+        return self._fs.glob_parents(f"{self._table_dir(layer, table)}/*/{MARKER}.*")
 
     def latest_before(self, layer: str, table: str, run_tag: str) -> str | None:
         """The newest committed run tag strictly before ``run_tag``."""

@@ -65,12 +65,21 @@ def table_files(stage_files: DataFrame, spec: TableSpec) -> DataFrame:
     return stage_files.where(stage.table_name(F.col("file_path")) == spec.file_prefix)
 
 
+def row_fails(spec: TableSpec):
+    """True for a record holding a value that does not convert to its column's type."""
+    checks = [fails(raw, t) for _, t, raw in positional_values(spec) if t != "string"]
+    return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+
+
 def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataFrame,
                ledger: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Append the table's new stage files to staging and purge expired rows.
 
+    ``staging`` is the previous snapshot as read (its files are reused).
     Returns the staging snapshot, the ledger rows of the files loaded and
-    whether the load was aborted by a value that does not convert.  Only the
+    whether the load was aborted by a value that does not convert.  The new
+    files are parsed once: their converted rows are written with a failure
+    flag, and the load counts only when no written row carries it.  Only the
     new rows are written: the snapshot lists the previous snapshot's files plus
     this run's load folder, and retention is a filter on read (row groups of
     expired loads are skipped by their statistics).
@@ -78,18 +87,17 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
     files = table_files(stage.new_files(stage_files, ledger), spec).select(
         "file_path", "size_bytes", "modified_at", "content")
     records = stage.parse_records(files)
-    failed = value_failures(records, spec).limit(1).count() > 0
-    loaded_at = ts_lit(job.clock.local)
-    if failed:
-        new = records.limit(0)
-        files = files.limit(0)
-    else:
-        new = records
-    loads = job.write(typed_rows(new, spec).withColumn("loaded_at", loaded_at), "loads", spec.stage_table)
+    converted_rows = records.select(
+        "file_path", *[converted(raw, t).alias(name) for name, t, raw in positional_values(spec)],
+        row_fails(spec).alias("__failed"))
+    loads = job.write(converted_rows.withColumn("loaded_at", ts_lit(job.clock.local)), "loads", spec.stage_table)
+    failed = loads.where(F.col("__failed")).limit(1).count() > 0
     cutoff = retention_cutoff(job.clock.today)
     kept = [f for f in staging.inputFiles() if not _expired_load(f, spec, cutoff)]
-    listing = job.write_listing(kept + loads.inputFiles(), "staging", spec.stage_table)
+    listing = job.write_listing(kept if failed else kept + loads.inputFiles(), "staging", spec.stage_table)
     staged = purge_retention(read_staging(job.spark, listing, spec), cutoff)
+    if failed:
+        files = files.limit(0)
     ledger_rows = files.select("file_path", "size_bytes", "modified_at",
                                ts_lit(job.clock.utc).alias("loaded_at_utc"))
     return staged, ledger_rows, failed

@@ -33,25 +33,42 @@ _IS_QUOTED = r'^ *+' + _QUOTED + r' *+$'
 NULL_TOKENS = ("NULL", "null")
 
 
+def raw_records(content: Column) -> Column:
+    """Every match of the record pattern, including the empty rest after a final newline."""
+    return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
+
+
+def drop_empty_tail(found: Column) -> Column:
+    """The records without the empty match after the final newline (an empty last line is no record)."""
+    return F.when(F.element_at(found, -1) == "", F.slice(found, 1, F.size(found) - 1)).otherwise(found)
+
+
 def records(content: Column) -> Column:
     """The records of a file's text as an array of strings (header first)."""
-    found = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
-    # The pattern also matches the empty rest after the final newline.
-    return F.when(F.element_at(found, -1) == "", F.slice(found, 1, F.size(found) - 1)).otherwise(found)
+    return drop_empty_tail(raw_records(content))
 
 
-def field_value(raw: Column) -> Column:
-    """The value of one raw field under the CSV rules above."""
-    quoted = raw.rlike(_IS_QUOTED)
+def field_text(raw: Column) -> Column:
+    """The text of one raw field: unquoted and unescaped, or trimmed (empty unquoted is NULL)."""
     inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^ *"(.*)" *$', 1), '""', '"')
     plain = F.trim(raw)
-    text = F.when(quoted, inner).otherwise(F.when(plain != "", plain))
+    return F.when(raw.rlike(_IS_QUOTED), inner).otherwise(F.when(plain != "", plain))
+
+
+def field_value(raw: Column) -> Column:
+    """The value of one raw field under the CSV rules above."""
+    text = field_text(raw)
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def fields(record: Column) -> Column:
-    """The field values of one record as an array of strings."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), field_value)
+    """The field values of one record as an array of strings.
+
+    Two passes over the array, so each field's text is computed once (lambda
+    bodies get no common-subexpression elimination).
+    """
+    texts = F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), field_text)
+    return F.transform(texts, lambda t: F.when(~t.isin(*NULL_TOKENS), t))
 
 
 def table_name(path: Column) -> Column:
@@ -76,9 +93,15 @@ def list_files(stage_files: DataFrame) -> DataFrame:
 
 
 def parsed_files(stage_files: DataFrame, keep=()) -> DataFrame:
-    """One row per file with its parsed header and its data records (raw text)."""
-    recs = records(F.col("content"))
-    return stage_files.select(
+    """One row per file with its parsed header and its data records (raw text).
+
+    The file's text is scanned once; the record array is then referenced by
+    column, so the optimizer does not repeat the scan.
+    """
+    found = stage_files.select("file_path", *keep, raw_records(F.col("content")).alias("__found"))
+    split = found.select("file_path", *keep, drop_empty_tail(F.col("__found")).alias("__recs"))
+    recs = F.col("__recs")
+    return split.select(
         "file_path",
         *keep,
         fields(F.element_at(recs, 1)).alias("header"),

@@ -332,3 +332,27 @@ def _load_and_record(job: Job, spec: TableSpec) -> DataFrame:
     staged, loaded, _ = load_table(job, spec, job.table(spec.stage_table), _stage(job), ledger)
     extend_ledger(job, ledger, [loaded])
     return staged
+
+
+# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+
+LIST_STAGE_FILES_SQL = """
+SELECT file_path, regexp_extract(file_path, '([^/_.]*)[^/]*$', 1) AS table_name,
+       TRY_CAST(regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS DATE) AS export_date, size_bytes, modified_at
+FROM stage_files
+"""
+
+FIND_NEW_STAGE_FILES_SQL = """
+SELECT s.file_path, s.size_bytes, s.modified_at,
+       EXISTS (SELECT 1 FROM load_ledger l WHERE l.file_path = s.file_path) AS reloaded
+FROM stage_files s
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.file_path = s.file_path AND l.size_bytes = s.size_bytes
+                  AND l.modified_at = s.modified_at)
+"""
+
+LOCAL_LOAD_TIMES_SQL = """
+SELECT file_path, loaded_at_utc,
+       timezone('America/Chicago', timezone('UTC', loaded_at_utc)) AS loaded_at_local,
+       CAST(timezone('America/Chicago', timezone('UTC', loaded_at_utc)) AS DATE) AS load_date
+FROM load_ledger
+"""

@@ -358,3 +358,62 @@ FROM fresh
 REFRESH_SILVER_CUSTOMERS_SQL = _refresh_dimension_sql(CUSTOMERS)
 REFRESH_SILVER_PRODUCTS_SQL = _refresh_dimension_sql(PRODUCTS)
 REFRESH_SILVER_STORES_SQL = _refresh_dimension_sql(STORES)
+
+
+def _current_key_sql(dimension_sql: str, id_col: str) -> str:
+    return (f"SELECT {id_col}, MAX(surrogate_key) AS sk FROM ({dimension_sql}) d "
+            f"WHERE current_flag_status = 'True' AND {id_col} IS NOT NULL GROUP BY {id_col}")
+
+
+_RESOLVED_INSERTS_SQL = f"""
+SELECT ch.transaction_id, ch.customer_id, ch.product_id, ch.store_id, ch.t_date, ch.quantity,
+       ck.sk AS customer_surrogate_key, pk.sk AS product_surrogate_key, sk.sk AS store_surrogate_key
+FROM ({CAPTURE_SALES_CHANGES_SQL}) ch
+LEFT JOIN ({_current_key_sql(REFRESH_SILVER_CUSTOMERS_SQL, "customer_id")}) ck ON ch.customer_id = ck.customer_id
+LEFT JOIN ({_current_key_sql(REFRESH_SILVER_PRODUCTS_SQL, "product_id")}) pk ON ch.product_id = pk.product_id
+LEFT JOIN ({_current_key_sql(REFRESH_SILVER_STORES_SQL, "store_id")}) sk ON ch.store_id = sk.store_id
+WHERE ch.action = 'INSERT'
+"""
+
+UNMATCHED_SALES_CHANGES_SQL = f"""
+SELECT transaction_id, customer_id, product_id, store_id,
+       concat_ws(',', CASE WHEN customer_surrogate_key IS NULL THEN 'customer' END,
+                      CASE WHEN product_surrogate_key IS NULL THEN 'product' END,
+                      CASE WHEN store_surrogate_key IS NULL THEN 'store' END) AS missing
+FROM ({_RESOLVED_INSERTS_SQL}) r
+WHERE customer_surrogate_key IS NULL OR product_surrogate_key IS NULL OR store_surrogate_key IS NULL
+"""
+
+REFRESH_SILVER_SALES_SQL = f"""
+WITH ch AS ({CAPTURE_SALES_CHANGES_SQL}),
+     ins AS (SELECT * FROM ({_RESOLVED_INSERTS_SQL}) r
+             WHERE customer_surrogate_key IS NOT NULL AND product_surrogate_key IS NOT NULL
+               AND store_surrogate_key IS NOT NULL),
+     reopen AS (SELECT MAX(s.surrogate_key) AS k FROM sales_scd s
+                WHERE s.current_flag_status = 'False'
+                  AND EXISTS (SELECT 1 FROM ins WHERE ins.transaction_id IS NOT DISTINCT FROM s.transaction_id)
+                GROUP BY s.transaction_id),
+     closing AS (SELECT s.surrogate_key AS k FROM sales_scd s
+                 WHERE s.current_flag_status = 'True'
+                   AND EXISTS (SELECT 1 FROM ch WHERE ch.action = 'DELETE'
+                               AND ch.transaction_id IS NOT DISTINCT FROM s.transaction_id)),
+     fresh AS (SELECT * FROM ins WHERE NOT EXISTS (
+                 SELECT 1 FROM sales_scd s WHERE s.transaction_id IS NOT DISTINCT FROM ins.transaction_id))
+SELECT surrogate_key, transaction_id, product_surrogate_key, customer_surrogate_key, store_surrogate_key, t_date,
+       quantity,
+       CASE WHEN surrogate_key IN (SELECT k FROM reopen) THEN TIMESTAMP '2024-11-07 07:00:00' ELSE start_time END
+         AS start_time,
+       CASE WHEN surrogate_key IN (SELECT k FROM closing) THEN TIMESTAMP '2024-11-07 07:00:00'
+            WHEN surrogate_key IN (SELECT k FROM reopen) THEN TIMESTAMP '9999-12-31 00:00:00'
+            ELSE end_time END AS end_time,
+       CASE WHEN surrogate_key IN (SELECT k FROM closing) THEN 'False'
+            WHEN surrogate_key IN (SELECT k FROM reopen) THEN 'True'
+            ELSE current_flag_status END AS current_flag_status
+FROM sales_scd
+UNION ALL
+SELECT (SELECT COALESCE(MAX(surrogate_key), 0) FROM sales_scd)
+         + ROW_NUMBER() OVER (ORDER BY transaction_id ASC NULLS FIRST),
+       transaction_id, product_surrogate_key, customer_surrogate_key, store_surrogate_key, t_date, quantity,
+       TIMESTAMP '2024-11-07 07:00:00', TIMESTAMP '9999-12-31 00:00:00', 'True'
+FROM fresh
+"""

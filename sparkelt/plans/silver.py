@@ -417,3 +417,24 @@ SELECT (SELECT COALESCE(MAX(surrogate_key), 0) FROM sales_scd)
        TIMESTAMP '2024-11-07 07:00:00', TIMESTAMP '9999-12-31 00:00:00', 'True'
 FROM fresh
 """
+
+
+def _merge_report_sql(table: str, after_sql: str, skipped_sql: str = "0") -> str:
+    return f"""
+SELECT '{table}' AS table_name,
+       COUNT(*) FILTER (WHERE b.current_flag_status = 'True' AND a.current_flag_status = 'False') AS closed,
+       COUNT(*) FILTER (WHERE b.current_flag_status = 'False' AND a.current_flag_status = 'True') AS reopened,
+       COUNT(*) FILTER (WHERE b.surrogate_key IS NULL) AS added,
+       CAST(({skipped_sql}) AS BIGINT) AS skipped,
+       COUNT(*) FILTER (WHERE b.surrogate_key IS NOT NULL
+                          AND NOT (b.current_flag_status = 'True' AND a.current_flag_status = 'False')
+                          AND NOT (b.current_flag_status = 'False' AND a.current_flag_status = 'True')) AS unchanged
+FROM ({after_sql}) a LEFT JOIN {table} b ON a.surrogate_key = b.surrogate_key"""
+
+
+SILVER_MERGE_REPORT_SQL = "\nUNION ALL\n".join([
+    _merge_report_sql("customer_scd", REFRESH_SILVER_CUSTOMERS_SQL),
+    _merge_report_sql("product_scd", REFRESH_SILVER_PRODUCTS_SQL),
+    _merge_report_sql("store_scd", REFRESH_SILVER_STORES_SQL),
+    _merge_report_sql("sales_scd", REFRESH_SILVER_SALES_SQL, f"SELECT COUNT(*) FROM ({UNMATCHED_SALES_CHANGES_SQL}) u"),
+])

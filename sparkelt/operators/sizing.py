@@ -1,0 +1,24 @@
+"""Broadcast decisions backed by a checked size.
+
+A join side is broadcast only after counting it against a bound (the count
+itself stops at the bound), so an input that grows with the data falls back
+to a shuffle join instead of overwhelming executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold (a few tens of bytes per key row).
+BROADCAST_ROWS = 2_000_000
+
+
+def at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts no further than the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its checked size allows, else unchanged."""
+    return F.broadcast(df) if at_most(df, max_rows) else df

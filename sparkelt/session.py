@@ -42,8 +42,9 @@ def apply_job_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs checkpoint and write their tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh temporary folder of its own.
+    It is the cluster's ``spark.checkpoint.dir``, which also becomes the
+    context's checkpoint folder.  Only a local session without that setting
+    gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()

@@ -100,10 +100,17 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.where(F.col(key).isNotNull()).join(keys, child[key] == keys["__pk"], "left_anti")
 
 
-def new_rows(incoming: DataFrame, existing: DataFrame, cols) -> DataFrame:
-    """Correlated ``NOT EXISTS`` with ``=`` on every column: a NULL never matches."""
-    conds = [incoming[c] == existing[c] for c in cols]
+def new_rows(incoming: DataFrame, existing: DataFrame, cols, extra=None) -> DataFrame:
+    """Correlated ``NOT EXISTS`` with ``=`` on every column: a NULL never matches.
+
+    ``extra`` builds one more condition from the incoming and the (renamed)
+    existing frame, e.g. a comparison of load times.
+    """
+    renamed = existing.select(*[F.col(c).alias(f"__e_{c}") for c in existing.columns])
+    conds = [incoming[c] == renamed[f"__e_{c}"] for c in cols]
+    if extra is not None:
+        conds.append(extra(incoming, renamed))
     cond = conds[0]
     for c in conds[1:]:
         cond = cond & c
-    return incoming.join(existing, cond, "left_anti")
+    return incoming.join(renamed, cond, "left_anti")

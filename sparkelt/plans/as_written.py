@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sparkelt.functions.timefns import load_date, open_end, ts_lit
 from sparkelt.operators.changes import DELETE, INSERT, diff_multisets
 from sparkelt.operators.scd import FALSE, TRUE, assign_surrogate_keys, max_key
-from sparkelt.operators.snapshot import dedupe_latest, keep_unless, latest_batch, max_load_date
+from sparkelt.operators.snapshot import dedupe_latest, keep_unless, latest_batch, max_load_date, new_rows, purge_stale
 from sparkelt.plans.common import Job
 from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, TableSpec
 
@@ -47,13 +47,20 @@ def _and(conds) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def _same_load_time(new: DataFrame, old: DataFrame) -> Column:
+    return new["loaded_at"] == old["__e_loaded_at"]
+
+
+def _bronze_time_is_set(new: DataFrame, old: DataFrame) -> Column:
+    # The sales check compares bronze's load time with itself: true unless it is NULL.
+    return old["__e_loaded_at"].isNotNull()
+
+
 def literal_bronze_insert(stage: DataFrame, bronze: DataFrame, cols, self_compare_time: bool) -> DataFrame:
     """``INSERT INTO bronze SELECT cols, MAX(loaded_at) ... WHERE latest day AND NOT EXISTS (=) GROUP BY``."""
     latest = latest_batch(stage).select(*cols, "loaded_at")
-    b = bronze.select(*[F.col(c).alias(f"__b_{c}") for c in [*cols, "loaded_at"]])
-    cond = [latest[c] == b[f"__b_{c}"] for c in cols]
-    cond.append(b["__b_loaded_at"].isNotNull() if self_compare_time else latest["loaded_at"] == b["__b_loaded_at"])
-    fresh = latest.join(b, _and(cond), "left_anti")
+    fresh = new_rows(latest, bronze.select(*cols, "loaded_at"), cols,
+                     _bronze_time_is_set if self_compare_time else _same_load_time)
     return bronze.select(*cols, "loaded_at").unionByName(dedupe_latest(fresh, cols))
 
 
@@ -96,7 +103,7 @@ def replay_bronze_literally(spark: SparkSession, job: Job, customer_stage: DataF
         c_stage = customer_stage.where(load_date(F.col("loaded_at")) <= F.lit(day))
         s_stage = sales_stage.where(load_date(F.col("loaded_at")) <= F.lit(day))
         customers = literal_bronze_insert(c_stage, customers, CUSTOMERS.names, self_compare_time=False)
-        customers = keep_unless(customers, load_date(F.col("loaded_at")) != max_load_date(c_stage))
+        customers = purge_stale(customers, c_stage)
         customers = day_job.write(customers, "bronze_as_written", CUSTOMERS.bronze_table)
         sales = literal_bronze_insert(s_stage, sales, SALES.names, self_compare_time=True)
         sales = day_job.write(literal_sales_delete(sales, s_stage, customers), "bronze_as_written",

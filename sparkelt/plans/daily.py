@@ -19,6 +19,7 @@ from sparkelt.functions.timefns import load_date
 from sparkelt.operators.snapshot import dedupe_latest, purge_orphans
 from sparkelt.plans.bronze import bronze_table, sales_bronze
 from sparkelt.plans.common import Job, RunInterrupted
+from sparkelt.plans.concurrency import run_steps
 from sparkelt.plans.ingest import extend_ledger, load_table
 from sparkelt.plans.silver import refresh_silver
 from sparkelt.tables import CALENDAR, CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, STAGED, STORES
@@ -33,15 +34,18 @@ def run_daily(job: Job, staging: dict[str, DataFrame], ledger: DataFrame, stage_
     A table whose staging load fails on a bad value keeps its purged staging
     and the run goes on.
     """
-    staged, loaded = {}, []
-    for spec in STAGED:
-        staged[spec.entity], rows, _ = load_table(job, spec, staging[spec.entity], stage_files, ledger)
-        loaded.append(rows)
-    extend_ledger(job, ledger, loaded)
-
-    bronze = {}
-    for spec in (CUSTOMERS, PRODUCTS, STORES, CALENDAR):
-        bronze[spec.entity] = job.write(bronze_table(staged[spec.entity], spec), "bronze", spec.bronze_table)
+    loads = run_steps({
+        spec.entity: (lambda spec=spec: load_table(job, spec, staging[spec.entity], stage_files, ledger))
+        for spec in STAGED
+    })
+    staged = {entity: result[0] for entity, result in loads.items()}
+    extend_ledger(job, ledger, [loads[spec.entity][1] for spec in STAGED])
+
+    bronze = run_steps({
+        spec.entity: (lambda spec=spec: job.write(bronze_table(staged[spec.entity], spec), "bronze",
+                                                  spec.bronze_table))
+        for spec in (CUSTOMERS, PRODUCTS, STORES, CALENDAR)
+    })
     bronze[SALES.entity] = job.write(sales_bronze(staged[SALES.entity], bronze[CUSTOMERS.entity]), "bronze",
                                      SALES.bronze_table)
     return refresh_silver(job, bronze, silver, job.clock.local)

@@ -21,6 +21,7 @@ from sparkelt.operators.scd import assign_surrogate_keys, max_key, scd_merge
 from sparkelt.operators.sizing import BROADCAST_ROWS, at_most
 from sparkelt.plans.bronze import bronze_from_job
 from sparkelt.plans.common import Job
+from sparkelt.plans.concurrency import run_steps
 from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, STORES, TableSpec
 
 SALES_VALUES = ["product_id", "customer_id", "store_id", "t_date", "quantity"]
@@ -181,13 +182,14 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
     Each table's change feed is written first: the merge reads it several
     times, and it documents what the run applied.
     """
-    out = {}
     feeds = f"{layer}_changes"
-    for spec in DIMENSIONS:
+
+    def merge_dimension(spec: TableSpec) -> DataFrame:
         changes = job.write(dimension_changes(bronze[spec.entity], silver[spec.entity], spec), feeds,
                             spec.scd_table)
-        merged = refresh_dimension(silver[spec.entity], changes, spec, now)
-        out[spec.entity] = job.write(merged, layer, spec.scd_table)
+        return job.write(refresh_dimension(silver[spec.entity], changes, spec, now), layer, spec.scd_table)
+
+    out = run_steps({spec.entity: (lambda spec=spec: merge_dimension(spec)) for spec in DIMENSIONS})
     changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
     fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, out, now)
     out[SALES.entity] = job.write(fact, layer, SALES.scd_table)
@@ -196,8 +198,9 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
 
 
 def _silver_inputs(job: Job) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    bronze = {spec.entity: job.write(bronze_from_job(job, spec), "bronze", spec.bronze_table)
-              for spec in (*DIMENSIONS, SALES)}
+    bronze = run_steps({spec.entity: (lambda spec=spec: job.write(bronze_from_job(job, spec), "bronze",
+                                                                   spec.bronze_table))
+                        for spec in (*DIMENSIONS, SALES)})
     silver = {spec.entity: job.table(spec.scd_table) for spec in (*DIMENSIONS, SALES)}
     return bronze, silver
 

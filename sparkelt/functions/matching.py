@@ -13,14 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols, right_cols=None) -> Column:
-    right_cols = list(right_cols or cols)
-    return reduce(
-        lambda a, b: a & b,
-        [left[lc].eqNullSafe(right[rc]) for lc, rc in zip(cols, right_cols)],
-    )
-
-
 def _prefixed(df: DataFrame, cols, prefix: str) -> tuple[DataFrame, list[str]]:
     names = [f"{prefix}{c}" for c in cols]
     return df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]), names

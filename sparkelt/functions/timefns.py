@@ -36,10 +36,6 @@ def ts_lit(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def date_lit(value: dt.date) -> Column:
-    return F.lit(value.isoformat()).cast("date")
-
-
 def open_end() -> Column:
     return ts_lit(OPEN_END)
 

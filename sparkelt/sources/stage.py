@@ -138,27 +138,29 @@ def new_files(stage_files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def read_stage_dir(spark: SparkSession, root: str) -> DataFrame:
-    """A stage folder of CSV exports as stage rows (recursive, ``*.csv``)."""
+    """A stage folder of CSV exports as stage rows: path below ``root``, size, time and text.
+
+    Files are found recursively (``*.csv``); the listing and reading run on the
+    executors through the binary file source, one file per row.
+    """
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .load(root)
     )
-    prefix = root.rstrip("/") + "/"
+    bare = root.split("://", 1)[1] if "://" in root else root.split(":", 1)[-1]
+    bare = bare.rstrip("/")
+    # The path below the root: everything after the root's first occurrence and its slash.
+    start = F.locate(bare, F.col("path")) + F.lit(len(bare) + 1)
     return raw.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "").alias(
-            "file_path"),
+        F.col("path").substr(start, F.lit(1 << 30)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def table_files_of(stage_files: DataFrame, prefix: str) -> DataFrame:
     """The stage files of one export table."""
     return stage_files.where(table_name(F.col("file_path")) == prefix)

@@ -47,9 +47,6 @@ class _FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if bool(s.isDirectory()) == dirs)
 
-    def list_dirs(self, path: str) -> list[str]:
-        return self.list_names(path, dirs=True)
-
     def glob_parents(self, pattern: str) -> list[str]:
         """Names of the folders holding the files that match ``pattern`` (one listing call)."""
         found = self._fs.globStatus(self._path_cls(pattern))
@@ -124,15 +121,6 @@ class Warehouse:
         earlier = [t for t in self.runs(layer, table) if t < run_tag]
         return earlier[-1] if earlier else None
 
-    def step_done(self, step: str, run_tag: str) -> bool:
-        return self._fs.exists(f"{self.root}/_steps/{run_tag}/{step}")
-
-    def mark_step(self, step: str, run_tag: str) -> None:
-        path = f"{self.root}/_steps/{run_tag}/{step}"
-        if not self._fs.exists(path):
-            self._fs.touch(path)
-
-
 def fresh_warehouse(spark: SparkSession, parent: str, name: str = "warehouse") -> Warehouse:
     """A new, empty warehouse folder below ``parent``."""
     return Warehouse(spark, f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")

@@ -70,3 +70,15 @@ def test_dates_and_integers(spark):
     got = df.select(converted(F.col("t"), "date").alias("d"), converted(F.col("t"), "bigint").alias("i")).collect()
     assert [str(r.d) if r.d else None for r in got] == ["2024-02-29", None, None, None, None, None]
     assert [r.i for r in got] == [None, None, None, 2024, 17, None]
+
+
+def test_stage_folder_reads_as_stage_rows(spark, tmp_path):
+    # Made-up export files in a stage folder.
+    day = tmp_path / "stage" / "exports" / "2024-11-07"
+    day.mkdir(parents=True)
+    text = 'STORE_ID,STORE_NAME\nST0001,"Online, main"\n'
+    (day / "stores.csv").write_text(text, encoding="utf-8")
+    (day / "notes.txt").write_text("not an export", encoding="utf-8")
+    rows = stage.read_stage_dir(spark, str(tmp_path / "stage")).collect()
+    assert [(r.file_path, r.size_bytes) for r in rows] == [("exports/2024-11-07/stores.csv", len(text.encode()))]
+    assert _records(spark, rows[0].content) == [(1, ["ST0001", "Online, main"])]

@@ -77,7 +77,7 @@ def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.write(orphans(sales, customers, "customer_id"), "quarantine", "orphan_sales")
 
 
-# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+# The same results stated in SQL (DuckDB) over the input tables; the tests compare the jobs with them.
 
 def _latest_day_sql(spec: TableSpec) -> str:
     cols = ", ".join(spec.names)

@@ -334,7 +334,7 @@ def _load_and_record(job: Job, spec: TableSpec) -> DataFrame:
     return staged
 
 
-# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+# The same results stated in SQL (DuckDB) over the input tables; the tests compare the jobs with them.
 
 LIST_STAGE_FILES_SQL = """
 SELECT file_path, regexp_extract(file_path, '([^/_.]*)[^/]*$', 1) AS table_name,

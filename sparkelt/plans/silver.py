@@ -263,7 +263,7 @@ def silver_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "table_name", *[F.col(c).cast("bigint") for c in ("closed", "reopened", "added", "skipped", "unchanged")])
 
 
-# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+# The same results stated in SQL (DuckDB) over the input tables; the tests compare the jobs with them.
 
 def _bronze_sql(spec: TableSpec) -> str:
     cols = ", ".join(spec.names)

@@ -242,7 +242,7 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_values(Job(spark, tables_dir).table(SALES.stage_table), ["customer_id", "product_id", "store_id"])
 
 
-# Reference SQL (DuckDB) over the input tables, used to test the jobs above.
+# The same results stated in SQL (DuckDB) over the input tables; the tests compare the jobs with them.
 
 SALES_COLS_SQL = "transaction_id, product_id, customer_id, store_id, t_date, quantity"
 

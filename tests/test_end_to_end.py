@@ -1,4 +1,4 @@
-"""The daily run end to end against reference SQL over the staging it loaded."""
+"""The daily run end to end against result SQL over the staging it loaded."""
 
 
 from sparkelt.plans import daily, ingest, silver

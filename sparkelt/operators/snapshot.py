@@ -68,12 +68,24 @@ def _parent_key_stats(parent: DataFrame, key: str) -> tuple[int, bool]:
     return row["n"], row["has_null"]
 
 
+def _flag_known(child: DataFrame, parent: DataFrame, key: str, parent_key: str) -> DataFrame:
+    """``child`` with ``__known``: whether its key is among the parent's non-NULL keys.
+
+    One left join against the distinct parent keys reads the child once; the
+    distinct key set is small next to the child and is broadcast by adaptive
+    execution when its measured size allows.
+    """
+    keys = (parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+            .withColumn("__known", F.lit(True)))
+    return child.join(keys, child[key] == keys["__pk"], "left").drop("__pk")
+
+
 def purge_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """``DELETE FROM child WHERE key NOT IN (SELECT key FROM parent)``.
 
     Under SQL's three-valued logic a NULL child key survives, a NULL among the
     parent keys deletes nothing, and an empty parent deletes every row.  The
-    membership test is a semi join on non-NULL keys, which Catalyst plans as a
+    membership test is an equi-join on non-NULL keys, which Catalyst plans as a
     hash or sort-merge join, unlike the null-aware anti join it would pick
     for ``NOT IN`` (a broadcast nested loop once it sits under an ``OR``).
     """
@@ -83,9 +95,8 @@ def purge_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
         return child.limit(0)
     if has_null:
         return child
-    keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull())
-    matched = child.join(keys, child[key] == keys["__pk"], "left_semi")
-    return matched.unionByName(child.where(F.col(key).isNull()))
+    flagged = _flag_known(child, parent, key, parent_key)
+    return flagged.where(F.col(key).isNull() | F.col("__known").isNotNull()).drop("__known")
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -96,8 +107,8 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
         return child
     if has_null:
         return child.limit(0)
-    keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull())
-    return child.where(F.col(key).isNotNull()).join(keys, child[key] == keys["__pk"], "left_anti")
+    flagged = _flag_known(child, parent, key, parent_key)
+    return flagged.where(F.col(key).isNotNull() & F.col("__known").isNull()).drop("__known")
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame, cols, extra=None) -> DataFrame:

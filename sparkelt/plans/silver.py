@@ -192,8 +192,11 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
     out = run_steps({spec.entity: (lambda spec=spec: merge_dimension(spec)) for spec in DIMENSIONS})
     changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
     fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, out, now)
-    out[SALES.entity] = job.write(fact, layer, SALES.scd_table)
-    out["skipped"] = job.write(skipped, "quarantine", "unmatched_sales") if quarantine else skipped
+    writes = {SALES.entity: lambda: job.write(fact, layer, SALES.scd_table)}
+    if quarantine:
+        writes["skipped"] = lambda: job.write(skipped, "quarantine", "unmatched_sales")
+    out.update(run_steps(writes))
+    out.setdefault("skipped", skipped)
     return out
 
 

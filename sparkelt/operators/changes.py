@@ -7,17 +7,19 @@ compares a source with the *current* rows of a slowly changing dimension on
 its match columns only, so unchanged rows emit nothing, a rerun emits nothing
 and each key yields at most one change.
 
-Both are single aggregations or anti joins: rows are never paired up
-within a key, and a hot key is collapsed by partial aggregation before the
-shuffle.
+The whole-row form is one aggregation and the keyed form one full outer join
+against a source reduced to one row per key: rows are never paired up within
+a key, and a hot key is collapsed by partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkelt.functions.matching import null_safe_anti, nulls_last
+from sparkelt.functions.matching import nulls_last
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -98,6 +100,29 @@ def representative(df: DataFrame, keys, value_cols, latest_col: str | None = Non
     return best.select(*keys, *[F.col(f"__best.__v{i}").alias(c) for i, c in enumerate(value_cols)])
 
 
+def keyed_diff(keyed: DataFrame, current: DataFrame, match_cols, value_cols) -> DataFrame:
+    """``INSERT`` for keys only in ``keyed``, ``DELETE`` for rows of ``current`` whose key it lacks.
+
+    One NULL-safe full outer join on the match columns, read by a single
+    projection, finds both, so each side is shuffled once.  Both inputs carry
+    the match columns and ``value_cols``; an insert takes its values from
+    ``keyed`` and a delete from ``current``.
+    """
+    match_cols = list(match_cols)
+    cols = [*match_cols, *value_cols]
+    k = keyed.select(*[F.col(c).alias(f"__k_{c}") for c in cols], F.lit(True).alias("__in_keyed"))
+    c = current.select(*[F.col(v).alias(f"__c_{v}") for v in cols], F.lit(True).alias("__in_current"))
+    cond = reduce(lambda a, b: a & b, [k[f"__k_{m}"].eqNullSafe(c[f"__c_{m}"]) for m in match_cols])
+    is_insert = F.col("__in_current").isNull()
+    action = F.when(is_insert, F.lit(INSERT)).when(F.col("__in_keyed").isNull(), F.lit(DELETE))
+    return (
+        k.join(c, cond, "full_outer")
+        .select(action.alias("action"),
+                *[F.when(is_insert, F.col(f"__k_{v}")).otherwise(F.col(f"__c_{v}")).alias(v) for v in cols])
+        .where(F.col("action").isNotNull())
+    )
+
+
 def capture_keyed_changes(source: DataFrame, scd: DataFrame, match_cols, value_cols,
                           latest_col: str | None = "loaded_at") -> DataFrame:
     """Changes that bring the current rows of ``scd`` to the key set of ``source``.
@@ -109,11 +134,6 @@ def capture_keyed_changes(source: DataFrame, scd: DataFrame, match_cols, value_c
     """
     match_cols = list(match_cols)
     value_cols = [c for c in value_cols if c not in match_cols]
-    current = current_rows(scd)
     keyed = representative(source, match_cols, value_cols, latest_col) if value_cols else \
         source.select(*match_cols).distinct()
-    inserts = null_safe_anti(keyed, current, match_cols).select(F.lit(INSERT).alias("action"), *match_cols,
-                                                                  *value_cols)
-    deletes = null_safe_anti(current, source, match_cols).select(F.lit(DELETE).alias("action"), *match_cols,
-                                                                  *value_cols)
-    return inserts.unionByName(deletes)
+    return keyed_diff(keyed, current_rows(scd), match_cols, value_cols)

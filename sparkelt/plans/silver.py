@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.functions.matching import null_safe_anti
-from sparkelt.operators.changes import DELETE, INSERT, capture_keyed_changes, current_rows, representative
+from sparkelt.operators.changes import DELETE, INSERT, capture_keyed_changes, current_rows, keyed_diff, representative
 from sparkelt.operators.scd import assign_surrogate_keys, max_key, scd_merge
 from sparkelt.operators.sizing import BROADCAST_ROWS, at_most
 from sparkelt.plans.bronze import bronze_from_job
@@ -42,14 +42,10 @@ def sales_changes(bronze: DataFrame, sales_scd: DataFrame) -> DataFrame:
     An ``INSERT`` carries the natural ids, date and quantity of the
     transaction's smallest bronze row; a ``DELETE`` carries only the id.
     """
-    current = current_rows(sales_scd)
+    current = current_rows(sales_scd).select(
+        "transaction_id", *[F.lit(None).cast(SALES.types[c]).alias(c) for c in SALES_VALUES])
     keyed = representative(bronze, ["transaction_id"], SALES_VALUES)
-    inserts = null_safe_anti(keyed, current, ["transaction_id"]).select(
-        F.lit(INSERT).alias("action"), *SALES.names)
-    deletes = null_safe_anti(current, bronze, ["transaction_id"]).select(
-        F.lit(DELETE).alias("action"), "transaction_id",
-        *[F.lit(None).cast(SALES.types[c]).alias(c) for c in SALES_VALUES])
-    return inserts.unionByName(deletes)
+    return keyed_diff(keyed, current, ["transaction_id"], SALES_VALUES)
 
 
 def dimension_lookup(scd: DataFrame, id_col: str, key_name: str) -> DataFrame:

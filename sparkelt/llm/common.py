@@ -77,28 +77,58 @@ def arrow_map(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
 
 
 class KeyFilter:
-    """A fixed-size bitmap of 64-bit keys that says "maybe present" or "surely absent".
+    """A Bloom filter of 64-bit keys, which says "maybe present" or "surely absent".
 
-    It lets map tasks skip rows that cannot match before a shuffle.  Its size does not depend on the number of keys:
-    with more keys it lets more rows pass, and the join that follows stays exact.
+    It lets map tasks skip rows that can't match before they are shuffled; the join that follows stays exact.  It takes
+    16 bits a key but never more than 64 MB: beyond some 30 million keys it lets more and more rows pass, at worst all.
     """
 
-    BITS = 26
+    LEAST_BITS, MOST_BITS = 16, 29
+    PROBES = 4
 
     def __init__(self, keys: DataFrame):
-        """``keys``: one column of long keys; null is ignored."""
-        slots = keys.toDF("key").where("key IS NOT NULL").select(
-            F.shiftrightunsigned("key", 64 - self.BITS).alias("slot"))
+        """``keys``: a stored table of one column of long keys; null is ignored."""
+        keys = keys.toDF("key").where("key IS NOT NULL")
+        self.bits = min(max(self.LEAST_BITS, (16 * keys.count()).bit_length()), self.MOST_BITS)
+        slots = keys.select(F.explode(F.expr(
+            f"transform(sequence(0, {self.PROBES - 1}), i -> "
+            f"((key & 4294967295L) + i * shiftrightunsigned(key, 32)) & {(1 << self.bits) - 1}L)")).alias("slot"))
         words = (slots.groupBy(F.shiftright("slot", 6).alias("word"))
                  .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")).toArrow())
-        bitmap = np.zeros(1 << (self.BITS - 6), np.int64)
+        bitmap = np.zeros(1 << (self.bits - 6), np.int64)
         bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-        self._bitmap = keys.sparkSession.sparkContext.broadcast(bitmap)
+        self._bitmap = keys.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys.view(np.uint64) >> np.uint64(64 - self.BITS)
-        words = self._bitmap.value.view(np.uint64)[(slots >> np.uint64(6)).astype(np.int64)]
-        return (words >> (slots & np.uint64(63))) & np.uint64(1) == 1
+        keys, bitmap = keys.view(np.uint64), self._bitmap.value
+        low, high = keys & np.uint64(0xFFFFFFFF), keys >> np.uint64(32)
+        found = np.ones(len(keys), bool)
+        for i in range(self.PROBES):
+            slots = (low + np.uint64(i) * high) & np.uint64((1 << self.bits) - 1)
+            found &= (bitmap[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
+
+
+def text_key(text: Column) -> Column:
+    """Tells apart rows that share a doc_id but not a text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
+    """``docs`` left-joined with ``found``, a stored table with one row for each value of its column ``__match``.
+
+    ``key`` is the 64-bit key of a row of ``docs``.  Only documents that may have a match are shuffled; the others pass
+    with nulls.
+    """
+    keys = KeyFilter(found.select("__match"))
+
+    def matched(values: pa.Array) -> pa.Array:
+        return pa.array(keys.may_contain(values.to_numpy()))
+
+    matched.__annotations__ = {"values": pa.Array, "return": pa.Array}
+    maybe = F.arrow_udf(matched, "boolean")(key)
+    missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in found.schema]
+    return docs.where(maybe).join(found, key == found["__match"], "left").union(docs.where(~maybe).select("*", *missing))
 
 
 def hex_digest(column: Column) -> Column:

@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, hex_digest, prepared, stored
+from sparkelt.llm.common import KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key
 from sparkelt.llm.disclosure import SPAN, SPAN_TYPE, count_kind, span_list
-from sparkelt.llm.passages import text_key
 
 # Pattern kinds, then the kind that guess costs add, in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -171,7 +170,7 @@ def guess_costs(docs: DataFrame, values: DataFrame) -> DataFrame:
     """
     words = F.arrow_udf(words_of, "array<string>")(values["value"])
     parts = stored(values.select("value", F.explode(words).alias("word")), "value-words")
-    wanted = KeyFilter(parts.select(F.xxhash64("word").alias("word")).distinct())
+    wanted = KeyFilter(parts.select(F.xxhash64("word")))
     counts = stored(arrow_map(docs.select("text"), word_counts(wanted), "word string, n bigint").groupBy("word").agg(
         F.sum("n").alias("n")), "word-counts")
     total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 1

@@ -17,8 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, hex_digest, prepared, stored
-from sparkelt.llm.passages import text_key
+from sparkelt.llm.common import KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key
 
 # Pattern kinds, then the two kinds that the corpus adds, in the order in which spans with equal starts are listed.
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
@@ -140,7 +139,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     together = near.join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(
         F.count_distinct("doc_id", "key").alias("both"))
     together = stored(together.join(entities, "entity"), "entity-terms")
-    wanted = KeyFilter(together.select(F.xxhash64("term").alias("term")).distinct())
+    wanted = KeyFilter(together.select(F.xxhash64("term")))
     spread = arrow_map(docs.select("text"), documents_with(wanted), "term string").groupBy("term").agg(
         F.count(F.lit(1)).alias("term_documents"))
     total = docs.count()

@@ -13,8 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, prepared, stored, utf8
-from sparkelt.llm.passages import text_key
+from sparkelt.llm.common import KeyFilter, arrow_map, documents, prepared, stored, text_key, utf8, with_matches
 
 LEADING_TOKENS = 3
 # Shorter lines are too common by chance to tell boilerplate from prose.
@@ -104,10 +103,11 @@ def templates(lines: DataFrame) -> DataFrame:
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
-    """(text_key, lines): the numbers of the lines of each text that follow a recurring template."""
+    """(__match, __lines): the numbers of the lines of each text that follow a recurring template, by text_key."""
     leaves = arrow_map(docs.select("text"), leaf_counts, "leaf bigint, lines bigint").groupBy("leaf").agg(
         F.sum("lines").alias("lines")).where(F.col("lines") >= LEAST_TEXTS)
-    lines = stored(arrow_map(docs.select("text"), lines_in(KeyFilter(leaves.select("leaf"))),
+    leaves = stored(leaves.select("leaf"), "line-leaves")
+    lines = stored(arrow_map(docs.select("text"), lines_in(KeyFilter(leaves)),
                              "text_key bigint, line int, leaf bigint, relations array<bigint>, tokens array<string>"), "lines")
     found = lines.join(templates(lines), ["leaf", "tokens"]).select("text_key", "line", "relations", "template")
     found = stored(found, "templated-lines")
@@ -116,7 +116,8 @@ def boilerplate(docs: DataFrame) -> DataFrame:
                                               unrelated.alias("unrelated"))
     recurring = recurring.where((F.col("texts") >= LEAST_TEXTS) & (F.col("unrelated") >= LEAST_UNRELATED * F.col("texts"))
                                 & (F.col("unrelated") >= LEAST_TEXTS))
-    return found.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
+    return found.join(recurring, "template").groupBy(F.col("text_key").alias("__match")).agg(
+        F.collect_set("line").alias("__lines"))
 
 
 def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -136,10 +137,9 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     other.  Rows with equal texts get equal results.  Null texts stay null, and a text of nothing but boilerplate
     becomes empty; no row is removed.
     """
-    dropped = stored(boilerplate(prepared(docs)), "boilerplate").toDF("__text_key", "__lines")
-    joined = docs.join(dropped, text_key(docs["text"]) == dropped["__text_key"], "left")
-    text = F.arrow_udf(without_lines, "string")(docs["text"], dropped["__lines"])
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    joined = with_matches(docs, text_key(F.col("text")), stored(boilerplate(prepared(docs)), "boilerplate"))
+    text = F.arrow_udf(without_lines, "string")("text", "__lines")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

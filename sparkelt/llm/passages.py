@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import (KeyFilter, arrow_map, documents, hex_digest, prepared, stored, utf8, window_hashes,
-                                 word_hashes)
+from sparkelt.llm.common import (KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key, utf8,
+                                 window_hashes, with_matches, word_hashes)
 
 WINDOW_WORDS = 13
 PERIOD = 7
@@ -31,10 +31,9 @@ def anchor_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The anchors of each document, each once."""
     anchors = [np.unique(anchor_hashes(word_hashes(text.split()))[1]) for text in utf8(batch["text"])]
-    rows = np.repeat(np.arange(len(anchors)), [len(a) for a in anchors])
-    keys = np.concatenate([np.empty(0, np.uint64), *anchors]).view(np.int64)
-    return pa.record_batch([pa.array(keys), batch["doc_id"].take(pa.array(rows))], ["anchor", "doc_id"])
+    return pa.record_batch([pa.array(np.concatenate([np.empty(0, np.uint64), *anchors]).view(np.int64))], ["anchor"])
 
 
 def candidate_windows(shared: KeyFilter):
@@ -79,27 +78,27 @@ def without_windows(texts: pa.Array, starts: pa.Array) -> pa.Array:
                                        pa.array(columns[2], pa.string())], ["n_words", "n_removed", "kept_text"])
 
 
-def text_key(text: Column) -> Column:
-    """Tells apart rows that share a doc_id but not a text."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+def document_key(text: Column) -> Column:
+    """A key of doc_id and text, from the text's key or anything that shares its upper half."""
+    return F.xxhash64("doc_id", F.shiftright(text, 32))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, starts): the windows of each document that a document with a smaller doc_id has too."""
-    anchors = arrow_map(docs, document_anchors, f"anchor bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                           F.bool_or(F.col("doc_id").isNull()).alias("unnamed"))
-    shared = stored(shared.where("first < last OR unnamed").select("anchor"), "shared-anchors")
-    found = stored(arrow_map(docs, candidate_windows(KeyFilter(shared)),
-                             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, "
+    """(__match, starts): the windows of each document that a document with a smaller doc_id has too, by document_key."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    anchors = arrow_map(docs.select("text"), document_anchors, "anchor bigint").groupBy("anchor").count()
+    shared = stored(anchors.where("count > 1").select("anchor"), "shared-anchors")
+    found = stored(arrow_map(docs, candidate_windows(KeyFilter(shared)), f"doc_id {id_type}, text_key bigint, "
                              "starts array<int>, windows array<bigint>"), "candidate-windows")
+    # A window's place: its start in the lower half, and enough of the text's key to tell texts of one doc_id apart.
     windows = found.select("doc_id", "text_key", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select(
-        "doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
-    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
-                                           F.bool_or(F.col("doc_id").isNull()).alias("unnamed"))
-    owners = owners.where("owner < last OR owner IS NOT NULL AND unnamed").select("window", "owner")
+        "doc_id", F.col("w.windows").alias("window"),
+        F.expr("shiftleft(shiftright(text_key, 32), 32) | w.starts").alias("place"))
+    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    owners = owners.where("n > 1 AND owner IS NOT NULL").select("window", "owner")
     later = windows.join(owners, "window").where("doc_id > owner OR doc_id IS NULL")
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
+    return later.groupBy(document_key(F.col("place")).alias("__match")).agg(
+        F.collect_set(F.expr("cast(place & 4294967295L AS int)")).alias("__starts"))
 
 
 def first_passages(docs: DataFrame) -> DataFrame:
@@ -111,10 +110,10 @@ def first_passages(docs: DataFrame) -> DataFrame:
     precedence; rows that repeat a doc_id don't remove each other's words.
     """
     docs = prepared(docs).select("doc_id", "text")
-    removed = stored(repeated_windows(docs), "repeated-windows").withColumnsRenamed({"doc_id": "id", "text_key": "key"})
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["id"]) & (text_key(docs["text"]) == removed["key"]), "left")
+    removed = stored(repeated_windows(docs), "repeated-windows")
     cut = F.arrow_udf(without_windows, "struct<n_words: bigint, n_removed: bigint, kept_text: string>")
-    return joined.select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
+    joined = with_matches(docs, document_key(text_key(F.col("text"))), removed)
+    return joined.select("doc_id", cut("text", "__starts").alias("cut")).select("doc_id", "cut.*")
 
 
 def passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("w.windows").alias("window"),
         F.expr("shiftleft(shiftright(text_key, 32), 32) | w.starts").alias("place"))
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
-    owners = owners.where("n > 1 AND owner IS NOT NULL").select("window", "owner")
+    # Written out, so that the join below reads plain shuffles, whose large partitions Spark can split.
+    owners = stored(owners.where("n > 1 AND owner IS NOT NULL").select("window", "owner"), "window-owners")
     later = windows.join(owners, "window").where("doc_id > owner OR doc_id IS NULL")
     return later.groupBy(document_key(F.col("place")).alias("__match")).agg(
         F.collect_set(F.expr("cast(place & 4294967295L AS int)")).alias("__starts"))

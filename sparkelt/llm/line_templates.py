@@ -91,15 +91,20 @@ def lines_in(common: KeyFilter):
 
 
 def templates(lines: DataFrame) -> DataFrame:
-    """(leaf, tokens, template) of the distinct lines: tokens that are rare at their place in the leaf become fields."""
-    distinct = stored(lines.groupBy("leaf", "tokens").agg(F.count(F.lit(1)).alias("lines")), "distinct-lines")
-    placed = distinct.select("leaf", "tokens", "lines", F.posexplode("tokens").alias("place", "token"))
-    fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("lines").alias("n")).where(F.col("n") >= LEAST_TEXTS)
-    known = placed.join(fixed, ["leaf", "place", "token"]).where(F.col("token") != FIELD.decode())
-    known = known.groupBy("leaf", "tokens").agg(F.collect_set("place").alias("places"))
-    known = known.where(F.size("places") >= F.greatest(F.lit(LEAST_TOKENS), LEAST_FIXED * F.size("tokens")))
-    return known.select("leaf", "tokens", F.expr(
-        f"transform(tokens, (t, i) -> if(array_contains(places, i), t, '{FIELD.decode()}'))").alias("template"))
+    """(wording, template) of distinct lines: tokens that are rare at their place in the leaf become fields.
+
+    Both columns are hashes.  Lines with too few fixed tokens are left out.
+    """
+    distinct = stored(lines.groupBy("wording").agg(F.any_value("leaf").alias("leaf"), F.any_value("tokens").alias("tokens"),
+                                                   F.count(F.lit(1)).alias("lines")), "distinct-lines")
+    placed = distinct.select("wording", "leaf", "lines", F.posexplode("tokens").alias("place", "token")).where(
+        F.col("token") != FIELD.decode()).select("wording", "lines", "place", F.xxhash64("leaf", "place", "token").alias("token"))
+    fixed = placed.groupBy("token").agg(F.sum("lines").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("token")
+    known = placed.join(fixed, "token").groupBy("wording").agg(F.collect_set("place").alias("places"))
+    template = F.expr(f"transform(tokens, (t, i) -> if(array_contains(places, i), t, '{FIELD.decode()}'))")
+    return distinct.join(known, "wording").where(
+        F.size("places") >= F.greatest(F.lit(LEAST_TOKENS), LEAST_FIXED * F.size("tokens"))).select(
+        "wording", F.xxhash64("leaf", template).alias("template"))
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
@@ -109,7 +114,8 @@ def boilerplate(docs: DataFrame) -> DataFrame:
     leaves = stored(leaves.select("leaf"), "line-leaves")
     lines = stored(arrow_map(docs.select("text"), lines_in(KeyFilter(leaves)),
                              "text_key bigint, line int, leaf bigint, relations array<bigint>, tokens array<string>"), "lines")
-    found = lines.join(templates(lines), ["leaf", "tokens"]).select("text_key", "line", "relations", "template")
+    lines = lines.withColumn("wording", F.xxhash64("leaf", "tokens"))
+    found = lines.join(templates(lines), "wording").select("text_key", "line", "relations", "template")
     found = stored(found, "templated-lines")
     unrelated = F.greatest(*[F.approx_count_distinct(F.col("relations")[i]) for i in range(len(ORDERS))])
     recurring = found.groupBy("template").agg(F.approx_count_distinct("text_key").alias("texts"),

@@ -127,8 +127,10 @@ def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
 
     matched.__annotations__ = {"values": pa.Array, "return": pa.Array}
     maybe = F.arrow_udf(matched, "boolean")(key)
+    # ``found`` grows with the corpus, so it is not for broadcasting, however small it is today.
+    joined = docs.where(maybe).join(found.hint("merge"), key == found["__match"], "left")
     missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in found.schema]
-    return docs.where(maybe).join(found, key == found["__match"], "left").union(docs.where(~maybe).select("*", *missing))
+    return joined.union(docs.where(~maybe).select("*", *missing))
 
 
 def hex_digest(column: Column) -> Column:

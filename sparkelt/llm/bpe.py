@@ -30,7 +30,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Words up to this length are remembered by each worker, so that a frequent word is merged once.
 REMEMBERED_CHARS = 48
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 
 
 def byte_symbols() -> list[str]:
@@ -60,7 +60,7 @@ class BytePairCodec:
         self.remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
 
     def __reduce__(self):
-        return BytePairCodec, (self.settings,)
+        return received, (self.settings,)
 
     @staticmethod
     def read(path: str) -> BytePairCodec:
@@ -125,6 +125,13 @@ class BytePairCodec:
         return " ".join([strings[i] for i in ids if i in strings])
 
 
+def received(settings: dict) -> BytePairCodec:
+    """A codec that was sent to a worker, which needs its tables but not the file's contents."""
+    codec = BytePairCodec(settings)
+    codec.settings = None
+    return codec
+
+
 def shared_codec(spark: SparkSession, tokenizer: str | None = None) -> Broadcast:
     """The codec of a tokenizer file, sent once to each executor; its vocabulary has a fixed size.
 
@@ -134,18 +141,6 @@ def shared_codec(spark: SparkSession, tokenizer: str | None = None) -> Broadcast
     return spark.sparkContext.broadcast(BytePairCodec.read(path))
 
 
-def encoded(text: Column, codec: Broadcast) -> Column:
-    """The token ids of a text column, as an array; null encodes as an empty text."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = [np.array(codec.value.encode(t or ""), np.int32) for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.empty(0, np.int32))
-
-    return encode(text)
-
-
 def encoded_length(text: Column, codec: Broadcast) -> Column:
     """How many tokens a text column has; null counts as an empty text."""
 
@@ -156,15 +151,19 @@ def encoded_length(text: Column, codec: Broadcast) -> Column:
     return count(text)
 
 
-def decoded(ids: Column, codec: Broadcast) -> Column:
-    """The text that token ids stand for; null decodes as an empty list."""
+def tokens(text: Column, codec: Broadcast) -> Column:
+    """A text column's token_ids, and the decoded_text that they stand for; null counts as an empty text."""
 
-    @F.arrow_udf("string")
-    def decode(tokens: pa.Array) -> pa.Array:
-        values, offsets = tokens.values.to_pylist(), tokens.offsets.to_pylist()
-        return pa.array([codec.value.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
+    def code(texts: pa.Array) -> pa.Array:
+        ids = [codec.value.encode(t or "") for t in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        values = np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])
+        decoded = pa.array([codec.value.decode(i) for i in ids], pa.string())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, values), decoded],
+                                          ["token_ids", "decoded_text"])
 
-    return decode(ids)
+    return code(text)
 
 
 def with_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -173,13 +172,11 @@ def with_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Every row gives one row, repeated ones too.  A null or empty text gives no tokens and an empty decoded text.
     """
     codec = shared_codec(docs.sparkSession, tokenizer)
-    tokens = prepared(docs).select("doc_id", encoded(F.col("text"), codec).alias("token_ids"))
-    return tokens.withColumn("decoded_text", decoded(F.col("token_ids"), codec))
+    return prepared(docs).select("doc_id", tokens(F.col("text"), codec).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the number of tokens, and digests of its ids and of the text decoded from them."""
-    tokens = with_tokens(documents(spark, tables_dir))
-    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+    return with_tokens(documents(spark, tables_dir)).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                          hex_digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
                          hex_digest(F.col("decoded_text")).alias("decoded_sha256"))

@@ -16,7 +16,7 @@ from sparkelt.session import work_root
 from sparkelt.sources.tables import read_table
 
 # Rows per Arrow batch: texts can be long, and a worker holds one batch at a time.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,11 +114,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
+def grown(df: DataFrame) -> DataFrame:
+    """``df``, for joins: a table that grows with the corpus is shuffled, and never passes the driver to be broadcast."""
+    return df.hint("merge")
+
+
+def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``docs`` left-joined with ``found``, a stored table with one row for each value of its column ``__match``.
 
-    ``key`` is the 64-bit key of a row of ``docs``.  Only documents that may have a match are shuffled; the others pass
-    with nulls.
+    ``key`` is the 64-bit key of a row of ``docs``.  Only documents that may have a match are shuffled and joined; the
+    others are the second result, without the columns of ``found``.
     """
     keys = KeyFilter(found.select("__match"))
 
@@ -127,10 +132,14 @@ def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
 
     matched.__annotations__ = {"values": pa.Array, "return": pa.Array}
     maybe = F.arrow_udf(matched, "boolean")(key)
-    # ``found`` grows with the corpus, so it is not for broadcasting, however small it is today.
-    joined = docs.where(maybe).join(found.hint("merge"), key == found["__match"], "left")
-    missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in found.schema]
-    return joined.union(docs.where(~maybe).select("*", *missing))
+    return docs.where(maybe).join(grown(found), key == found["__match"], "left"), docs.where(~maybe)
+
+
+def without_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``found``, a table with column doc_id; null counts as an id."""
+    found = stored(found.select(F.xxhash64("doc_id").alias("__match")).distinct(), "dropped-documents")
+    joined, others = with_matches(docs, F.xxhash64("doc_id"), found)
+    return joined.where("__match IS NULL").drop("__match").union(others)
 
 
 def hex_digest(column: Column) -> Column:

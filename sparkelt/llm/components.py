@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import stored
+from sparkelt.llm.common import grown, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.where("b > a").join(grown(smallest), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(smallest, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
+        smaller = larger.join(grown(smallest), "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
         links = stored(smaller.where("a <> b").union(smallest).distinct(), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, prepared, stored, utf8, window_hashes
+from sparkelt.llm.common import (KeyFilter, arrow_map, documents, prepared, stored, utf8, window_hashes,
+                                 without_ids)
 from sparkelt.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -37,7 +38,7 @@ NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.uint64(1), np.uint64(2), np.uint64(3)
 ENDS_SENTENCE, IS_NUMBER, IS_UNIT, IS_CAPITALISED = 1, 2, 4, 8
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 16)
 def word_code(word: bytes) -> int:
     """The hash of a word without case and outer punctuation, with its flags in the lowest four bits; 0 if nothing is
     left of it."""
@@ -141,8 +142,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns."""
-    found = stored(leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaks")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaked_id"]), "left_anti")
+    return without_ids(docs, leaks(docs, benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

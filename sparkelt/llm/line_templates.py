@@ -143,9 +143,9 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     other.  Rows with equal texts get equal results.  Null texts stay null, and a text of nothing but boilerplate
     becomes empty; no row is removed.
     """
-    joined = with_matches(docs, text_key(F.col("text")), stored(boilerplate(prepared(docs)), "boilerplate"))
+    joined, others = with_matches(docs, text_key(F.col("text")), stored(boilerplate(prepared(docs)), "boilerplate"))
     text = F.arrow_udf(without_lines, "string")("text", "__lines")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]).union(others)
 
 
 def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

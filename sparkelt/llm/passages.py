@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import (KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key, utf8,
+from sparkelt.llm.common import (KeyFilter, arrow_map, documents, grown, hex_digest, prepared, stored, text_key, utf8,
                                  window_hashes, with_matches, word_hashes)
 
 WINDOW_WORDS = 13
@@ -97,7 +97,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
     # Written out, so that the join below reads plain shuffles, whose large partitions Spark can split.
     owners = stored(owners.where("n > 1 AND owner IS NOT NULL").select("window", "owner"), "window-owners")
-    later = windows.join(owners, "window").where("doc_id > owner OR doc_id IS NULL")
+    later = windows.join(grown(owners), "window").where("doc_id > owner OR doc_id IS NULL")
     return later.groupBy(document_key(F.col("place")).alias("__match")).agg(
         F.collect_set(F.expr("cast(place & 4294967295L AS int)")).alias("__starts"))
 
@@ -113,7 +113,8 @@ def first_passages(docs: DataFrame) -> DataFrame:
     docs = prepared(docs).select("doc_id", "text")
     removed = stored(repeated_windows(docs), "repeated-windows")
     cut = F.arrow_udf(without_windows, "struct<n_words: bigint, n_removed: bigint, kept_text: string>")
-    joined = with_matches(docs, document_key(text_key(F.col("text"))), removed)
+    joined, others = with_matches(docs, document_key(text_key(F.col("text"))), removed)
+    joined = joined.select("doc_id", "text", "__starts").union(others.withColumn("__starts", F.lit(None)))
     return joined.select("doc_id", cut("text", "__starts").alias("cut")).select("doc_id", "cut.*")
 
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import documents, prepared, stored, utf8
+from sparkelt.llm.common import documents, grown, prepared, stored, utf8, without_ids
 from sparkelt.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -77,16 +77,16 @@ def links(fingerprints: DataFrame) -> DataFrame:
                     .where("n > 1"), "simhash-entries")
     near = distance(F.col("a"), F.col("b")) <= MAX_DISTANCE
     pairs = shared.where("n = 2").where(near).select("a", "b")
-    members = stored(entries.join(shared.where("n > 2").select("entry", "n"), "entry"), "simhash-members")
+    members = stored(entries.join(grown(shared.where("n > 2").select("entry", "n")), "entry"), "simhash-members")
     few = members.where(F.col("n") <= PAIRED_ENTRIES)
-    joined = few.select("entry", F.col("f").alias("a")).join(few.select("entry", F.col("f").alias("b")), "entry")
+    joined = few.select("entry", F.col("f").alias("a")).join(grown(few.select("entry", F.col("f").alias("b"))), "entry")
     joined = joined.where("a < b").where(near).select("a", "b")
     crowded = members.where(F.col("n") > PAIRED_ENTRIES).select("f").distinct()
     holes = crowded.select("f", F.explode(F.expr(
         "flatten(transform(sequence(0, 62), i -> transform(sequence(i + 1, 63), j -> "
         "struct(i * 64 + j AS bits, f & ~shiftleft(1L, i) & ~shiftleft(1L, j) AS rest))))")).alias("hole"))
     stars = holes.groupBy("hole").agg(F.min("f").alias("b"), F.count("f").alias("n")).where("n > 1")
-    stars = holes.join(stars, "hole").where("f <> b").select(F.col("f").alias("a"), "b")
+    stars = holes.join(grown(stars), "hole").where("f <> b").select(F.col("f").alias("a"), "b")
     return pairs.union(joined).union(stars).distinct()
 
 
@@ -101,10 +101,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = stored(prepared(docs).select("doc_id", fingerprint(docs["text"]).alias("f")), "fingerprints")
     distinct = stored(prints.groupBy("f").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = components(links(distinct.select("f"))).toDF("f", "component")
-    grouped = distinct.join(groups, "f", "left").withColumn("component", F.coalesce("component", "f"))
+    grouped = distinct.join(grown(groups), "f", "left").withColumn("component", F.coalesce("component", "f"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    owners = stored(grouped.join(smallest, "component").select("f", "component_id"), "components")
-    return prints.join(owners, "f").select(
+    owners = stored(grouped.join(grown(smallest), "component").select("f", "component_id"), "components")
+    return prints.join(grown(owners), "f").select(
         "doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -113,9 +113,7 @@ def group_representatives(docs: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id are one document and stay or go together.
     """
-    dropped = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    return without_ids(docs, near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,8 +169,9 @@ class TreeModel:
         self.odds = {}
         for sign in {sign for sign, _ in counts}:
             smoothing = NAMES_SMOOTHING if sign.startswith("region") else LOOKS_SMOOTHING
-            chances = [counts.get((sign, label), 0) / totals[label] + smoothing for label in (0, 1)]
-            self.odds[sign] = chances[1] / chances[0]
+            chances = [counts.get((sign, label), 0) / totals[label] for label in (0, 1)]
+            even = smoothing * sum(chances) / 2
+            self.odds[sign] = (chances[1] + even) / (chances[0] + even)
         # edges[p][c]: how well a child labelled c suits a parent labelled p, beyond how common c is.
         self.edges = []
         for parent in (0, 1):

@@ -21,7 +21,7 @@ LEAST_TOKENS = 4
 # A template must recur in this many different texts ...
 LEAST_TEXTS = 5
 # ... of which this share must be unrelated, since copies of one document share all their lines.
-LEAST_UNRELATED = 0.3
+LEAST_UNRELATED = 0.5
 # ... and this share of its tokens, but no fewer than LEAST_TOKENS, must be fixed.
 LEAST_FIXED = 0.6
 FIELD = b"<*>"
@@ -117,7 +117,8 @@ def boilerplate(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("wording", F.xxhash64("leaf", "tokens"))
     found = lines.join(templates(lines), "wording").select("text_key", "line", "relations", "template")
     found = stored(found, "templated-lines")
-    unrelated = F.greatest(*[F.approx_count_distinct(F.col("relations")[i]) for i in range(len(ORDERS))])
+    # The middle count of the three orders: one may mislead, where a neighbouring line happens to come first in it.
+    unrelated = F.sort_array(F.array(*[F.approx_count_distinct(F.col("relations")[i]) for i in range(len(ORDERS))]))[1]
     recurring = found.groupBy("template").agg(F.approx_count_distinct("text_key").alias("texts"),
                                               unrelated.alias("unrelated"))
     recurring = recurring.where((F.col("texts") >= LEAST_TEXTS) & (F.col("unrelated") >= LEAST_UNRELATED * F.col("texts"))

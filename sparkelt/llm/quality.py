@@ -106,8 +106,8 @@ def fit(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> RuleModel:
 
     It starts from the belief that a bad vote is right, and learns from how votes agree how far to trust each rule.
     Kinds of bad text have classes of their own, since a page of symbols has no reason to repeat itself too.  A rule
-    calls at least half of its own kind bad, and good text at most a twentieth: this keeps the classes' meaning when
-    a corpus holds no bad text of that kind.
+    calls at least half of its own kind bad, and good text at most once in 200: this keeps the classes' meaning when a
+    corpus holds little or no bad text of that kind.
     """
     n_rules = votes.shape[1]
     one_hot = np.eye(3)[votes]
@@ -118,7 +118,7 @@ def fit(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> RuleModel:
         weights = belief * counts[:, None]
         cast = np.einsum("pc,prv->crv", weights, one_hot)[:, :, 1:] + 0.1
         wrong = cast[:, :, 0] / cast.sum(axis=2)
-        wrong[0] = np.minimum(wrong[0], 0.05)
+        wrong[0] = np.minimum(wrong[0], 0.005)
         own = np.arange(n_rules)
         wrong[own + 1, own] = np.maximum(wrong[own + 1, own], 0.5)
         chances = np.stack([np.ones_like(wrong), wrong, 1 - wrong], axis=2)

@@ -69,8 +69,9 @@ def links(fingerprints: DataFrame) -> DataFrame:
 
     Most index entries belong to one fingerprint, and those of two are the pair itself.  Entries of up to
     PAIRED_ENTRIES fingerprints are joined with themselves.  Beyond that, pairs would grow with the square of a group:
-    these crowded fingerprints are indexed again with every two of the 64 bits deleted.  All fingerprints of such an
-    entry lie within two bits of each other, so linking each to the smallest loses nothing.
+    these crowded fingerprints are listed under themselves and under each of the 64 values one bit away.  Fingerprints
+    within two bits of each other share such a value, and all that share one are within two bits, so linking each to
+    the smallest of them loses nothing.
     """
     entries = index_entries(fingerprints)
     shared = stored(entries.groupBy("entry").agg(F.count("f").alias("n"), F.min("f").alias("a"), F.max("f").alias("b"))
@@ -82,11 +83,10 @@ def links(fingerprints: DataFrame) -> DataFrame:
     joined = few.select("entry", F.col("f").alias("a")).join(grown(few.select("entry", F.col("f").alias("b"))), "entry")
     joined = joined.where("a < b").where(near).select("a", "b")
     crowded = members.where(F.col("n") > PAIRED_ENTRIES).select("f").distinct()
-    holes = crowded.select("f", F.explode(F.expr(
-        "flatten(transform(sequence(0, 62), i -> transform(sequence(i + 1, 63), j -> "
-        "struct(i * 64 + j AS bits, f & ~shiftleft(1L, i) & ~shiftleft(1L, j) AS rest))))")).alias("hole"))
-    stars = holes.groupBy("hole").agg(F.min("f").alias("b"), F.count("f").alias("n")).where("n > 1")
-    stars = holes.join(grown(stars), "hole").where("f <> b").select(F.col("f").alias("a"), "b")
+    flipped = crowded.select("f", F.explode(F.expr(
+        "concat(array(f), transform(sequence(0, 63), i -> f ^ shiftleft(1L, i)))")).alias("near"))
+    stars = flipped.groupBy("near").agg(F.min("f").alias("b"), F.count("f").alias("n")).where("n > 1")
+    stars = flipped.join(grown(stars), "near").where("f <> b").select(F.col("f").alias("a"), "b")
     return pairs.union(joined).union(stars).distinct()
 
 

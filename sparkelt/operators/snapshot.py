@@ -40,7 +40,7 @@ def dedupe_latest(df: DataFrame, cols, ts_col: str = "loaded_at") -> DataFrame:
 
 def purge_retention(df: DataFrame, cutoff: dt.datetime, ts_col: str = "loaded_at") -> DataFrame:
     """Drop rows loaded before ``cutoff``; the cutoff itself and NULL times are kept."""
-    return keep_unless(df, F.col(ts_col) < ts_lit(cutoff))
+    return df.where(F.col(ts_col).isNull() | (F.col(ts_col) >= ts_lit(cutoff)))
 
 
 def purge_stale(bronze: DataFrame, staging: DataFrame, ts_col: str = "loaded_at") -> DataFrame:

@@ -38,18 +38,13 @@ class Job:
         self.spark = spark
         self.tables_dir = tables_dir
         self.clock: RunClock = run_clock(run_at_utc)
-        self._warehouse = warehouse
+        # Made here, before any thread writes, so that all tables of a run share one folder.
+        self.warehouse = warehouse or fresh_warehouse(spark, work_root(spark))
         self.stop_before = stop_before
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    @property
-    def warehouse(self) -> Warehouse:
-        if self._warehouse is None:
-            self._warehouse = fresh_warehouse(self.spark, work_root(self.spark))
-        return self._warehouse
-
     def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         if self.stop_before == f"{layer}:{table}":
             raise RunInterrupted(self.stop_before)

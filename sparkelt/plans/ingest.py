@@ -14,7 +14,6 @@ the ledger ends with exactly one row per loaded file version.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,30 +76,30 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
 
     ``staging`` is the previous snapshot as read (its files are reused).
     Returns the staging snapshot, the ledger rows of the files loaded and
-    whether the load was aborted by a value that does not convert.  The new
-    files are parsed once: their converted rows are written with a failure
-    flag, and the load counts only when no written row carries it.  Only the
-    new rows are written: the snapshot lists the previous snapshot's files plus
-    this run's load folder, and retention is a filter on read (row groups of
-    expired loads are skipped by their statistics).
+    whether the load was aborted by a value that does not convert.
+
+    The list of files to load is committed first; a restarted load reads the
+    same files and records exactly those, whatever has arrived since.  They are
+    parsed once: their converted rows are written with a failure flag, and the
+    load counts only when no written row carries it.  Only the new rows are
+    written: the snapshot lists the previous snapshot's files plus this run's
+    load folder, and retention is a filter on read.
     """
-    files = table_files(stage.new_files(stage_files, ledger), spec).select(
-        "file_path", "size_bytes", "modified_at", "content")
-    records = stage.parse_records(files)
+    version = ["file_path", "size_bytes", "modified_at"]
+    chosen = job.write(table_files(stage.new_files(stage_files, ledger), spec).select(*version),
+                       "load_files", spec.stage_table)
+    records = stage.parse_records(table_files(stage_files, spec).join(chosen, version, "left_semi"))
     converted_rows = records.select(
         "file_path", *[converted(raw, t).alias(name) for name, t, raw in positional_values(spec)],
         row_fails(spec).alias("__failed"))
     loads = job.write(converted_rows.withColumn("loaded_at", ts_lit(job.clock.local)), "loads", spec.stage_table)
     failed = loads.where(F.col("__failed")).limit(1).count() > 0
-    cutoff = retention_cutoff(job.clock.today)
-    kept = [f for f in staging.inputFiles() if not _expired_load(f, spec, cutoff)]
+    kept = list(staging.inputFiles())
     listing = job.write_listing(kept if failed else kept + loads.inputFiles(), "staging", spec.stage_table)
-    staged = purge_retention(read_staging(job.spark, listing, spec), cutoff)
+    staged = purge_retention(read_staging(job.spark, listing, spec), retention_cutoff(job.clock.today))
     if failed:
-        files = files.limit(0)
-    ledger_rows = files.select("file_path", "size_bytes", "modified_at",
-                               ts_lit(job.clock.utc).alias("loaded_at_utc"))
-    return staged, ledger_rows, failed
+        chosen = chosen.limit(0)
+    return staged, chosen.withColumn("loaded_at_utc", ts_lit(job.clock.utc)), failed
 
 
 def read_staging(spark: SparkSession, files: list[str], spec: TableSpec) -> DataFrame:
@@ -108,24 +107,6 @@ def read_staging(spark: SparkSession, files: list[str], spec: TableSpec) -> Data
     return spark.read.schema(spec.stage_schema).parquet(*files)
 
 
-def _expired_load(path: str, spec: TableSpec, cutoff) -> bool:
-    """True for a file of one of this warehouse's own loads that lies wholly before ``cutoff``.
-
-    A load folder is tagged with its run's UTC time; its local load time is
-    at most a day earlier, so a folder two days older than the cutoff holds only
-    expired rows.  Other files are kept and filtered on read.
-    """
-    marker = f"/loads/{spec.stage_table}/"
-    if marker not in path:
-        return False
-    tag = path.split(marker, 1)[1].split("/", 1)[0]
-    try:
-        run_day = dt.datetime.strptime(tag[:8], "%Y%m%d")
-    except ValueError:
-        return False
-    return run_day < cutoff - dt.timedelta(days=2)
-
-
 def extend_ledger(job: Job, ledger: DataFrame, loaded: list[DataFrame]) -> DataFrame:
     rows = reduce(lambda a, b: a.unionByName(b), [ledger.select(*LEDGER_COLUMNS), *loaded])
     return job.write(rows, "staging", "load_ledger")

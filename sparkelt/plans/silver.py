@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from sparkelt.functions.matching import null_safe_anti
 from sparkelt.operators.changes import DELETE, INSERT, capture_keyed_changes, current_rows, keyed_diff, representative
 from sparkelt.operators.scd import assign_surrogate_keys, max_key, scd_merge
-from sparkelt.operators.sizing import BROADCAST_ROWS, at_most
 from sparkelt.plans.bronze import bronze_from_job
 from sparkelt.plans.common import Job
 from sparkelt.plans.concurrency import run_steps
@@ -57,20 +56,13 @@ def dimension_lookup(scd: DataFrame, id_col: str, key_name: str) -> DataFrame:
 def resolve_sales_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Attach the current dimension surrogate keys to sales by natural id (NULL when missing).
 
-    Each lookup has one row per id, so a join never multiplies sales.  When
-    the sales mention few ids (a daily delta; the count is checked), each
-    dimension is first pruned to those ids by a broadcast semi join, so the
-    dimension is scanned but never shuffled.  Otherwise the joins are left to
-    adaptive execution, which broadcasts small lookups from measured sizes and
-    splits the partition of a dominant store.
+    Each lookup has one row per id, so a join never multiplies sales.
+    Adaptive execution broadcasts small lookups from measured sizes and splits
+    the partition of a dominant store.
     """
     out = sales
     for id_col, spec, key_name in SALES_LOOKUPS:
-        dim = dims[spec.entity]
-        ids = sales.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-        if at_most(ids, BROADCAST_ROWS):
-            dim = dim.join(F.broadcast(ids), id_col, "left_semi")
-        out = out.join(dimension_lookup(dim, id_col, key_name), id_col, "left")
+        out = out.join(dimension_lookup(dims[spec.entity], id_col, key_name), id_col, "left")
     return out
 
 

@@ -24,11 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One record: unquoted text and quoted sections, up to a newline outside quotes.
+# A field is quoted only if the quotes enclose all of it; any other quote is part of its text.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-RECORD_PATTERN = r'([^"\n]*+(?:' + _QUOTED + r'[^"\n]*+)*+)(?:\n|\z)'
-# One field of a record, after the record start or a comma.
-FIELD_PATTERN = r'(?:^|,)( *+' + _QUOTED + r' *+(?=,|\z)|[^,]*+)'
+_FIELD = r'(?: *+' + _QUOTED + r' *+(?=[,\n]|\z)|[^,\n]*+)'
+# One record: fields up to a newline outside quotes.
+RECORD_PATTERN = r'(' + _FIELD + r'(?:,' + _FIELD + r')*+)(?:\n|\z)'
+# One field of a record that a comma was put in front of, so that no match is ever empty.
+FIELD_PATTERN = r',( *+' + _QUOTED + r' *+(?=,|\z)|[^,]*+)'
 _IS_QUOTED = r'^ *+' + _QUOTED + r' *+$'
 NULL_TOKENS = ("NULL", "null")
 
@@ -67,7 +69,7 @@ def fields(record: Column) -> Column:
     Two passes over the array, so each field's text is computed once (lambda
     bodies get no common-subexpression elimination).
     """
-    texts = F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), field_text)
+    texts = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), field_text)
     return F.transform(texts, lambda t: F.when(~t.isin(*NULL_TOKENS), t))
 
 

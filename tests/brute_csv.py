@@ -8,13 +8,28 @@ import datetime as dt
 
 
 def split_records(text: str) -> list[str]:
-    records, start, quoted = [], 0, False
-    for i, ch in enumerate(text):
-        if ch == '"':
-            quoted = not quoted
-        elif ch == "\n" and not quoted:
+    """Records end at a newline outside a quoted field; a quote within an unquoted field is text."""
+    records, start, i = [], 0, 0
+    while i < len(text):
+        j = i
+        while text[j:j + 1] == " ":
+            j += 1
+        if text[j:j + 1] == '"':
+            j += 1
+            while j < len(text) and (text[j] != '"' or text[j + 1:j + 2] == '"'):
+                j += 2 if text[j] == '"' else 1
+            closed = j < len(text)
+            j += 1
+            while text[j:j + 1] == " ":
+                j += 1
+            if closed and text[j:j + 1] in (",", "\n", ""):
+                i = j
+        while i < len(text) and text[i] not in ",\n":
+            i += 1
+        if text[i:i + 1] == "\n":
             records.append(text[start:i])
             start = i + 1
+        i += 1
     if start < len(text):
         records.append(text[start:])
     return records
@@ -38,10 +53,11 @@ def split_fields(record: str) -> list[str | None]:
                     break
                 buf.append(record[k])
                 k += 1
+            closed = k < n
             k += 1
             while k < n and record[k] == " ":
                 k += 1
-            if k >= n or record[k] == ",":
+            if closed and (k >= n or record[k] == ","):
                 value, end = "".join(buf), k
         if end is None:
             comma = record.find(",", i)

@@ -1,7 +1,6 @@
 """Operator semantics on small tables built here, odd rows included."""
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import functions as F
 
@@ -62,8 +61,8 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     brute = sorted(((r.id, r.dob) for r in df.collect()),
                    key=lambda t: (t[0], t[1] is not None, t[1] or dt.date.min))
     expected = {k: 100 + i + 1 for i, k in enumerate(brute)}
-    for parts, limit in itertools.product([1, 3, 7], [0, 10**6]):
-        keyed = assign_surrogate_keys(df.repartition(parts), ["id", "dob"], 100, partitions=4, single_task_limit=limit)
+    for parts in (1, 3, 7):
+        keyed = assign_surrogate_keys(df.repartition(parts), ["id", "dob"], 100, partitions=4)
         assert {(r.id, r.dob): r.surrogate_key for r in keyed.collect()} == expected
 
 

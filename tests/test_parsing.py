@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+import brute_csv
 from sparkelt.functions.conversion import converted, fails
 from sparkelt.sources import stage
 
@@ -35,6 +36,14 @@ def test_fields_follow_the_csv_rules(spark):
     ]
 
 
+def test_empty_first_fields_and_stray_quotes_lose_nothing(spark):
+    # Made-up lines: empty leading fields, inch marks, and a quote that never closes.
+    text = 'A,B,C\n,b,c\n,\na,5" pipe\na,6" pipe\n"open,x\n' + ",".join(["v"] * 3000) + "\n"
+    want = [[None, "b", "c"], [None, None], ["a", '5" pipe'], ["a", '6" pipe'], ['"open', "x"], ["v"] * 3000]
+    assert [fields for _, fields in _records(spark, text)] == want
+    assert brute_csv.parse_file(text)[1] == want
+
+
 def test_header_only_and_missing_final_newline(spark):
     assert _records(spark, "A,B\n") == []
     assert _records(spark, "A,B\n1,2") == [(1, ["1", "2"])]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkelt.functions.matching import nulls_last
@@ -44,41 +44,20 @@ def explode_signed(netted: DataFrame, cols, net_col: str = "__net") -> DataFrame
     )
 
 
-def change_log(snapshots: DataFrame, cols, step_col: str) -> DataFrame:
-    """Day-to-day change log of a sequence of snapshots.
+def net_changes(snapshots: DataFrame, cols, step_col: str) -> DataFrame:
+    """The day-to-day change log of a sequence of snapshots, netted per row.
 
     ``snapshots`` holds rows tagged with the snapshot they belong to in
-    ``step_col`` (any orderable value).  Each snapshot counts as a set of
-    distinct rows.  For each pair of consecutive snapshots the log has +1 for a
-    row only in the later one and -1 for a row only in the earlier one, tagged
-    with the later snapshot.  The first snapshot is the baseline and emits
-    nothing.
+    ``step_col`` (any orderable value); each snapshot counts as a set of
+    distinct rows.  A row is logged with +1 whenever it appears and -1 whenever
+    it vanishes between consecutive snapshots.  These signs alternate, so their
+    sum is the row's presence in the last snapshot less that in the first, and
+    one partially aggregated pass finds it without building the log.
     """
-    present = snapshots.select(step_col, *cols).distinct()
-    # Snapshot sequence numbers: one row per snapshot, a tiny table.
-    steps = present.select(step_col).distinct()
-    numbered = steps.withColumn("__i", F.row_number().over(Window.orderBy(step_col)))
-    last_i = numbered.select(F.max("__i")).scalar()
-    rows = present.join(F.broadcast(numbered), step_col)
-    # Each row's presences in snapshot order; the partition of one row holds at
-    # most one entry per snapshot.
-    w = Window.partitionBy(*cols).orderBy("__i")
-    with_nb = rows.withColumn("__prev", F.lag("__i").over(w)).withColumn("__next", F.lead("__i").over(w))
-    appear = with_nb.where((F.col("__i") > 1) & ~F.coalesce(F.col("__prev") == F.col("__i") - 1, F.lit(False)))
-    vanish = with_nb.where((F.col("__i") < last_i) & ~F.coalesce(F.col("__next") == F.col("__i") + 1, F.lit(False)))
-    log = appear.select(*cols, F.col("__i").alias("__step"), F.lit(1).alias("sign")).unionByName(
-        vanish.select(*cols, (F.col("__i") + 1).alias("__step"), F.lit(-1).alias("sign"))
-    )
-    return log.join(F.broadcast(numbered.select(F.col(step_col), F.col("__i").alias("__step"))), "__step").drop("__step")
-
-
-def net_changes(log: DataFrame, cols, sign_col: str = "sign") -> DataFrame:
-    """Net a change log per row: an insert and a delete of the same row cancel."""
-    return (
-        log.groupBy(*cols)
-        .agg(F.sum(sign_col).cast("bigint").alias("net"))
-        .where(F.col("net") != 0)
-    )
+    first, last = (snapshots.select(edge(step_col)).scalar() for edge in (F.min, F.max))
+    flagged = snapshots.select(*cols, (F.col(step_col) == first).cast("bigint").alias("__first"),
+                               (F.col(step_col) == last).cast("bigint").alias("__last"))
+    return flagged.groupBy(*cols).agg((F.max("__last") - F.max("__first")).alias("net")).where(F.col("net") != 0)
 
 
 def current_rows(scd: DataFrame) -> DataFrame:

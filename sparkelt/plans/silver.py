@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkelt.functions.matching import null_safe_anti
 from sparkelt.operators.changes import DELETE, INSERT, capture_keyed_changes, current_rows, keyed_diff, representative
 from sparkelt.operators.scd import assign_surrogate_keys, max_key, scd_merge
-from sparkelt.plans.bronze import bronze_from_job
+from sparkelt.plans.bronze import bronze_from_job, sales_bronze
 from sparkelt.plans.common import Job
 from sparkelt.plans.concurrency import run_steps
 from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, STORES, TableSpec
@@ -75,15 +75,20 @@ def unmatched(resolved: DataFrame) -> DataFrame:
         "transaction_id", "customer_id", "product_id", "store_id", missing.alias("missing"))
 
 
-def refresh_dimension(scd: DataFrame, changes: DataFrame, spec: TableSpec, now: dt.datetime,
-                      with_ops: bool = False) -> DataFrame:
-    return scd_merge(scd.select(*spec.scd_columns), changes, spec.match_cols, now, with_ops=with_ops)
+def refresh_dimension(scd: DataFrame, changes: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:
+    return scd_merge(scd.select(*spec.scd_columns), changes, spec.match_cols, now)
 
 
-def refresh_sales_fact(sales_scd: DataFrame, changes: DataFrame, dims: dict[str, DataFrame], now: dt.datetime,
-                       with_ops: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Merge sales changes into the fact; returns the new fact and the skipped inserts."""
-    inserts = resolve_sales_keys(changes.where(F.col("action") == INSERT), dims)
+def resolved_inserts(changes: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The inserts of a sales change feed with the surrogate keys of their dimension rows."""
+    return resolve_sales_keys(changes.where(F.col("action") == INSERT), dims)
+
+
+def refresh_sales_fact(sales_scd: DataFrame, changes: DataFrame, inserts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge sales changes into the fact; ``inserts`` are their ``resolved_inserts``.
+
+    Inserts that miss a dimension are skipped.  The merge reads its feed several times, so callers write both out.
+    """
     applicable = inserts.where(
         reduce(lambda a, b: a & b, [F.col(key).isNotNull() for _, _, key in SALES_LOOKUPS]))
     feed = applicable.select(
@@ -97,8 +102,7 @@ def refresh_sales_fact(sales_scd: DataFrame, changes: DataFrame, dims: dict[str,
             "t_date", "quantity",
         )
     )
-    merged = scd_merge(sales_scd.select(*SALES_SCD_COLUMNS), feed, ["transaction_id"], now, with_ops=with_ops)
-    return merged, unmatched(inserts)
+    return scd_merge(sales_scd.select(*SALES_SCD_COLUMNS), feed, ["transaction_id"], now)
 
 
 # ---------------------------------------------------------------- jobs
@@ -179,7 +183,8 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
 
     out = run_steps({spec.entity: (lambda spec=spec: merge_dimension(spec)) for spec in DIMENSIONS})
     changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
-    fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, out, now)
+    inserts = job.write(resolved_inserts(changes, out), feeds, "resolved_sales")
+    fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, inserts, now), unmatched(inserts)
     writes = {SALES.entity: lambda: job.write(fact, layer, SALES.scd_table)}
     if quarantine:
         writes["skipped"] = lambda: job.write(skipped, "quarantine", "unmatched_sales")
@@ -191,7 +196,9 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
 def _silver_inputs(job: Job) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     bronze = run_steps({spec.entity: (lambda spec=spec: job.write(bronze_from_job(job, spec), "bronze",
                                                                    spec.bronze_table))
-                        for spec in (*DIMENSIONS, SALES)})
+                        for spec in DIMENSIONS})
+    bronze[SALES.entity] = job.write(sales_bronze(job.table(SALES.stage_table), bronze[CUSTOMERS.entity]), "bronze",
+                                     SALES.bronze_table)
     silver = {spec.entity: job.table(spec.scd_table) for spec in (*DIMENSIONS, SALES)}
     return bronze, silver
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkelt.functions.timefns import load_date, retention_cutoff
-from sparkelt.operators.changes import change_log, explode_signed, net_changes
+from sparkelt.operators.changes import explode_signed, net_changes
 from sparkelt.operators.snapshot import dedupe_latest, latest_batch, purge_retention
 from sparkelt.plans.common import Job
 from sparkelt.tables import CALENDAR, SALES, STAGED
@@ -164,7 +164,7 @@ def net_sales_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net the day-to-day sales change log since the earliest load day."""
     stage = Job(spark, tables_dir).table(SALES.stage_table).where(F.col("loaded_at").isNotNull())
     days = stage.withColumn("__d", load_date(F.col("loaded_at")))
-    return net_changes(change_log(days, SALES.names, "__d"), SALES.names)
+    return net_changes(days, SALES.names, "__d")
 
 
 def validate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

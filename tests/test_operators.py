@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sparkelt.functions.timefns import local_wall_clock, to_local_time
-from sparkelt.operators.changes import change_log, diff_multisets, net_changes
+from sparkelt.operators.changes import diff_multisets, net_changes
 from sparkelt.operators.scd import assign_surrogate_keys, scd_merge
 from sparkelt.operators.snapshot import purge_orphans, purge_retention, refresh_bronze
 from sparkelt.plans.silver import dimension_changes
@@ -111,7 +111,7 @@ def test_netted_change_log_equals_first_to_last_difference(spark):
     snaps = {1: {("a",), ("b",), (None,)}, 2: {("b",), ("c",)}, 3: {("a",), ("c",), (None,)}, 4: {("c",), ("d",)}}
     rows = [(day, v[0]) for day, vs in snaps.items() for v in vs] + [(2, "b")]
     df = spark.createDataFrame(rows, "day int, v string")
-    got = {(r.v, r.net) for r in net_changes(change_log(df, ["v"], "day"), ["v"]).collect()}
+    got = {(r.v, r.net) for r in net_changes(df, ["v"], "day").collect()}
     first, last = snaps[1], snaps[4]
     expected = {(v[0], 1) for v in last - first} | {(v[0], -1) for v in first - last}
     assert got == expected

@@ -87,7 +87,7 @@ def resolved_inserts(changes: DataFrame, dims: dict[str, DataFrame]) -> DataFram
 def refresh_sales_fact(sales_scd: DataFrame, changes: DataFrame, inserts: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge sales changes into the fact; ``inserts`` are their ``resolved_inserts``.
 
-    Inserts that miss a dimension are skipped.  The merge reads its feed several times, so callers write both out.
+    Inserts that miss a dimension are skipped.  The merge reads its feed several times, so large ones are best written out first.
     """
     applicable = inserts.where(
         reduce(lambda a, b: a & b, [F.col(key).isNotNull() for _, _, key in SALES_LOOKUPS]))

@@ -23,9 +23,11 @@ from sparkelt.sources.tables import read_table
 # The potentials are fitted on at most this many pages, the first by a hash of their id and address.
 TRAINING_PAGES = 2000
 
-# Elements whose text is never shown as prose, then comments, declarations, tags and text.
+# Drawings and formulas that their own tag closes, elements whose text is never shown as prose, then comments,
+# declarations, tags and text.  A slash at the end of an unquoted attribute belongs to its value and closes nothing.
 TOKEN = re.compile(
-    r"<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title)\b[^>]*+>"
+    r"""<(?:svg|math)(?=[\s/])(?:\s++|/(?!>)|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+)*+/>"""
+    r"|<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title)\b[^>]*+>"
     r".*?(?:</(?P=hidden)\s*+>|\Z)"
     r"|<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>"""

@@ -264,6 +264,13 @@ def test_main_text_of_marked_and_unmarked_pages(table):
     assert got[103].text == f"Another title of it {SENTENCE} {SENTENCE}"
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", "<svg class='a>b' hidden />", '<SVG width="9"/>', "<math alttext=x />",
+                                  "<svg width=9/><path d=x></svg>", "<svg><path d=x /></svg>"])
+def test_an_icon_hides_nothing_after_it(icon):
+    page = html_content.parse(f"<header>{icon}</header><article><p>{SENTENCE}</p></article>")
+    assert [text for _, text in page.chunks] == [SENTENCE]
+
+
 def test_token_digests(spark, small_dir, vocabulary_file):
     library = tokenizers.Tokenizer.from_file(vocabulary_file)
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}

@@ -29,8 +29,10 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
                         re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[_ -]?key)["']?"""
-                     r"""[ \t]{0,8}(?:[:=]|=>|\bis\b)[ \t]{0,8}["']?([^\s"']+)""", re.IGNORECASE | re.ASCII)
+# The name may go on, as in SECRET_KEY_BASE.  Longer operators come first, or their rest would be taken for the value.
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|(?:api|access|private|secret)[_ -]?key|secret|token|credentials?)"""
+                     r"""(?:[_-][a-z0-9]{1,20}){0,3}["']?\]?[ \t]{0,8}(?:=>|->|:=|={1,3}|:|\bis\b)[ \t]{0,8}["']?([^\s"']+)""",
+                     re.IGNORECASE | re.ASCII)
 
 WORD = regex.compile(r"\p{L}+")
 WORD_CHARS = range(3, 17)

@@ -242,6 +242,14 @@ def test_secrets_need_a_costly_value(table):
     assert found == {("guess", "kX#9!vQz@77pL"), ("assign", "token = abcdefgh12"), ("hex", "0a" * 16)}
 
 
+@pytest.mark.parametrize("line", ["'password' => '{}'", "SECRET_KEY = '{}'", "secret_key_base: {}", "secretKey := {}",
+                                  "config['api_key'] = \"{}\"", "if token == '{}'", "my password is {}"])
+def test_values_are_found_after_any_operator(line):
+    value = "kX#9!vQz@77pL"  # an invented credential
+    text = line.format(value)
+    assert [v["value"] for v in credentials.credential_values(text, [])] == [value]
+
+
 SENTENCE = "This is a plain paragraph with enough words in it to look like any part of a normal article."
 
 

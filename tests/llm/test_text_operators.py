@@ -164,6 +164,14 @@ def test_boilerplate_goes_and_copies_stay(table):
         assert got[i] == (text if i >= 100 else "\n".join(text.split("\n")[::2]))
 
 
+@pytest.mark.parametrize("shared, own", [(10, 3), (20, 5), (2, 1)])
+def test_blocks_of_shared_lines_go(table, shared, own):
+    block = "\n".join(prose(700 + i, 8) for i in range(shared))
+    kept = {i: "\n".join(prose(1000 * i + k, 8) for k in range(own)) for i in range(40)}
+    docs = table([(i, f"{block}\n{text}") for i, text in kept.items()], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in line_templates.without_boilerplate(docs).collect()} == kept
+
+
 def test_reworded_numbers_and_names_still_leak(table):
     item = "At the fair Anna buys 3 apples and 5 pears and then gives 3 of them to her brother, so how many are left?"
     other = item.replace("Anna", "Mia").replace("3", "8").replace("5", "9")

@@ -56,8 +56,8 @@ def edges(tokens: list[bytes]) -> tuple[int, int]:
 
 
 def parsed(text: bytes) -> list[tuple[int, list[bytes]]]:
-    """(line number, tokens) of the lines long enough to be templates."""
-    return [(i, tokens) for i, line in enumerate(text.split(b"\n")) if len(tokens := line.split()) >= LEAST_TOKENS]
+    """(line number, tokens) of the lines that are not blank."""
+    return [(i, tokens) for i, line in enumerate(text.split(b"\n")) if (tokens := line.split())]
 
 
 def key_counts(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -172,6 +172,13 @@ def test_blocks_of_shared_lines_go(table, shared, own):
     assert {r.doc_id: r.text for r in line_templates.without_boilerplate(docs).collect()} == kept
 
 
+def test_short_lines_go_if_many_unrelated_texts_have_them(table):
+    kept = {i: f"{prose(i, 12)}\n{'Why not?' if i < 8 else '* * *'}\n{prose(900 + i, 12)}" for i in range(40)}
+    docs = table([(i, f"Read more\n{text}\nPage {i} of 50\nAll rights reserved.") for i, text in kept.items()],
+                 "doc_id int, text string")
+    assert {r.doc_id: r.text for r in line_templates.without_boilerplate(docs).collect()} == kept
+
+
 def test_reworded_numbers_and_names_still_leak(table):
     item = "At the fair Anna buys 3 apples and 5 pears and then gives 3 of them to her brother, so how many are left?"
     other = item.replace("Anna", "Mia").replace("3", "8").replace("5", "9")

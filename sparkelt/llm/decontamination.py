@@ -21,7 +21,7 @@ from sparkelt.llm.common import (KeyFilter, arrow_map, documents, prepared, stor
 from sparkelt.sources.tables import read_table
 
 WINDOW_WORDS = 8
-# A window of mostly placeholders would match any table of numbers or names.
+# A window of mostly placeholders would match any table of numbers or names, so it must match word by word.
 LEAST_LITERALS = 5
 # A document leaks an item if it holds this share of the item's words in one run.
 LEAST_SHARE = 0.5
@@ -55,10 +55,12 @@ def word_code(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(lower.encode()) & ~15 | flags
 
 
-def template(text: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """The template of a text, one number per word, and the words it stands for.
+def template(text: bytes) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
+    """The templates of a text, one number per word, the hashes of its words, and the words.
 
-    Numbers, units after a number, and capitalised words within a sentence are placeholders.
+    Numbers, units after a number, and capitalised words within a sentence are placeholders.  A capitalised word that
+    opens a sentence may be a name or not: the first template takes it for a word, the second, if there is any such
+    word, for a name.
     """
     words = text.split()
     codes = np.fromiter(map(word_code, words), np.uint64, len(words))
@@ -68,46 +70,49 @@ def template(text: bytes) -> tuple[np.ndarray, list[bytes]]:
     start[1:] = codes[:-1] & np.uint64(ENDS_SENTENCE) > 0
     after_number = np.zeros(len(codes), bool)
     after_number[1:] = codes[:-1] & np.uint64(IS_NUMBER) > 0
+    capitalised, plain = codes & np.uint64(IS_CAPITALISED) > 0, codes & ~np.uint64(15)
     slots = np.select([codes & np.uint64(IS_NUMBER) > 0, (codes & np.uint64(IS_UNIT) > 0) & after_number,
-                       (codes & np.uint64(IS_CAPITALISED) > 0) & ~start], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT],
-                      codes & ~np.uint64(15))
-    return slots, words if len(solid) == len(words) else [words[i] for i in solid]
+                       capitalised & ~start], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], plain)
+    openers = capitalised & start & (slots > NAME_SLOT)
+    readings = [slots, np.where(openers, NAME_SLOT, slots)] if openers.any() else [slots]
+    return readings, plain, words if len(solid) == len(words) else [words[i] for i in solid]
 
 
-def template_windows(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows with enough literal words."""
+def template_windows(slots: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each window, and whether it has enough literal words; if not, the hash is that of its exact words."""
     hashes = window_hashes(slots, WINDOW_WORDS)
     if not len(hashes):
-        return np.empty(0, np.int64), hashes
+        return hashes, np.empty(0, bool)
     literals = np.cumsum(np.concatenate([[0], slots > NAME_SLOT]))
-    enough = np.nonzero(literals[WINDOW_WORDS:] - literals[:-WINDOW_WORDS] >= LEAST_LITERALS)[0]
-    return enough, hashes[enough]
+    enough = literals[WINDOW_WORDS:] - literals[:-WINDOW_WORDS] >= LEAST_LITERALS
+    return hashes if enough.all() else np.where(enough, hashes, window_hashes(plain, WINDOW_WORDS)), enough
 
 
 def windows_of(key: str, only: KeyFilter | None = None):
-    """Maps (key, text) to template windows: the hash, its position, the text's word count and the filled-in values."""
+    """Maps (key, text) to template windows: the hash, which template it is from, its position, the text's word count and
+    the filled-in values."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, found, positions, lengths, values = [], [], [], [], []
+        rows, found, readings, positions, lengths, values = [], [], [], [], [], []
         for row, text in enumerate(utf8(batch["text"])):
-            slots, words = template(text)
-            at, hashes = template_windows(slots)
-            if only is not None:
-                hit = only.may_contain(hashes)
-                at, hashes = at[hit], hashes[hit]
-            for start in at.tolist():
-                open_slots = np.nonzero(slots[start:start + WINDOW_WORDS] <= NAME_SLOT)[0]
-                values.append([words[start + i].decode().strip(EDGES).lower() for i in open_slots])
-            rows.append(np.full(len(at), row))
-            found.append(hashes)
-            positions.append(at)
-            lengths.append(np.full(len(at), len(slots)))
-        rows, found, positions, lengths = (np.concatenate(x) if x else np.empty(0, np.int64)
-                                           for x in (rows, found, positions, lengths))
+            templates, plain, words = template(text)
+            for reading, slots in enumerate(templates):
+                hashes, enough = template_windows(slots, plain)
+                at = np.arange(len(hashes)) if only is None else np.nonzero(only.may_contain(hashes))[0]
+                for start in at.tolist():
+                    open_slots = np.nonzero(slots[start:start + WINDOW_WORDS] <= NAME_SLOT)[0] if enough[start] else ()
+                    values.append([words[start + i].decode().strip(EDGES).lower() for i in open_slots])
+                rows.append(np.full(len(at), row))
+                found.append(hashes[at])
+                readings.append(np.full(len(at), reading))
+                positions.append(at)
+                lengths.append(np.full(len(at), len(slots)))
+        rows, found, readings, positions, lengths = (np.concatenate(x) if x else np.empty(0, np.int64)
+                                                     for x in (rows, found, readings, positions, lengths))
         return pa.record_batch(
-            [batch[key].take(pa.array(rows.astype(np.int64))), pa.array(found.view(np.int64)), pa.array(positions.astype(np.int64)),
-             pa.array(lengths.astype(np.int64)), pa.array(values, pa.list_(pa.string()))],
-            [key, "window", "position", "length", "slots"])
+            [batch[key].take(pa.array(rows.astype(np.int64))), pa.array(found.view(np.int64)), pa.array(readings.astype(np.int64)),
+             pa.array(positions.astype(np.int64)), pa.array(lengths.astype(np.int64)), pa.array(values, pa.list_(pa.string()))],
+            [key, "window", "reading", "position", "length", "slots"])
 
     return find
 
@@ -115,7 +120,7 @@ def windows_of(key: str, only: KeyFilter | None = None):
 def template_table(texts: DataFrame, key: str, only: KeyFilter | None = None) -> DataFrame:
     kind = texts.schema[key].dataType.simpleString()
     return arrow_map(texts.select(key, "text"), windows_of(key, only),
-                     f"{key} {kind}, window bigint, position bigint, length bigint, slots array<string>")
+                     f"{key} {kind}, window bigint, reading bigint, position bigint, length bigint, slots array<string>")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -129,8 +134,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = stored(template_table(prepared(benchmark), "item_id"), "benchmark-windows")
     hits = stored(template_table(docs, "doc_id", KeyFilter(items.select("window"))), "document-windows")
-    met = hits.withColumnsRenamed({"position": "at", "slots": "values"}).drop("length").join(items, "window")
-    runs = met.groupBy("doc_id", "item_id", "length", (F.col("at") - F.col("position")).alias("shift")).agg(
+    met = hits.withColumnsRenamed({"position": "at", "slots": "values"}).drop("length").join(items, ["window", "reading"])
+    runs = met.groupBy("doc_id", "item_id", "length", "reading", (F.col("at") - F.col("position")).alias("shift")).agg(
         (F.count_distinct("position") + WINDOW_WORDS - 1).alias("words"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("filled"))
     consistent = F.size(F.array_distinct("filled.slots")) == F.size("filled")

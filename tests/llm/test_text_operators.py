@@ -189,6 +189,18 @@ def test_reworded_numbers_and_names_still_leak(table):
     assert got == {1: 0, 2: 3}
 
 
+def test_names_that_open_sentences_and_texts_of_numbers_leak(table):
+    item = "Tom has 5 red apples. Tom buys 3 more apples. Tom eats 2 of them. How many apples are left?"
+    numbers = "Sort 17 4 93 28 5 61 12 and 40 76 3 88 from low to high"
+    docs = table([(1, f"{prose(1, 20)}. {item.replace('Tom', 'Maria')} {prose(2, 9)}"), (2, item.lower()),
+                  (3, item.replace("Tom", "Maria", 1)), (4, f"{prose(3, 9)} {numbers}"),
+                  (5, " ".join(str(int(w) + 1) if w.isdigit() else w for w in numbers.split()))], "doc_id int, text string")
+    benchmark = table([(8, item), (9, numbers)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in decontamination.leaks(docs, benchmark).collect()}
+    assert got.keys() == {(1, 8), (2, 8), (3, 8), (4, 9)}
+    assert got[4, 9] == 1
+
+
 def test_quality_separates_junk_without_labels(table):
     rows = [(i, prose(i, 90)) for i in range(150)]
     junk = [" ".join(f"{w}###" for w in prose(i, 90).split()) for i in range(12)]

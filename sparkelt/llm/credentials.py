@@ -2,7 +2,7 @@
 
 What follows "password:" may be a secret or just a word.  The number of guesses an attacker needs decides: dynamic
 programming finds the cheapest way to cut a value into words, dates, repeats, keyboard walks and brute-force spans.
-Words cost less the more often the corpus uses them.
+Words cost less the more often the corpus uses them outside such values.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|(?:api|access|priva
 
 WORD = regex.compile(r"\p{L}+")
 WORD_CHARS = range(3, 17)
+# A word is known if this many different texts use it, and then takes at most 10 to this power guesses, as many as there
+# are words in a large dictionary.  So no single word turns into a secret as the corpus grows.
+LEAST_TEXTS = 3
+MOST_WORD_GUESSES = 6.0
 # Letters that digits and signs commonly stand for.
 LOOKALIKES = str.maketrans("@4310$57", "aaeiosst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
@@ -143,19 +147,41 @@ def words_of(values: pa.Array) -> pa.Array:
     return pa.array([sorted(possible_words(value)) for value in values.to_pylist()], pa.list_(pa.string()))
 
 
-def word_counts(wanted: KeyFilter):
-    """Maps documents to the counts of those of their words that may be wanted; word "" counts all words."""
+def without_credentials(text: str) -> str:
+    """A text with a space for each secret and each value in a credential context."""
+    known = secret_spans(text)
+    parts, at = [], 0
+    for start, end in sorted([(a, b) for a, _, b in known] + [(v["start"], v["end"]) for v in credential_values(text, known)]):
+        parts.append(text[at:max(at, start)])
+        at = max(at, end)
+    return " ".join([*parts, text[at:]])
+
+
+def word_counts(wanted: KeyFilter, holders: KeyFilter):
+    """Maps documents to the counts of those of their words that may be wanted; word "" counts all words.
+
+    Words inside the credentials of a text, whose key is then in ``holders``, don't count.  Each word also comes with the
+    keys of up to LEAST_TEXTS different texts, one a row.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts: dict[str, int] = {"": 0}
-        for text in batch["text"].to_pylist():
-            words = WORD.findall((text or "").lower())
+        texts: dict[str, set[int]] = {"": {0}}
+        sources = [text or "" for text in batch["text"].to_pylist()]
+        own = np.fromiter((xxhash.xxh64_intdigest(text.encode(), 42) for text in sources), np.uint64, len(sources))
+        for text, key, holds in zip(sources, own.view(np.int64).tolist(), holders.may_contain(own)):
+            words = WORD.findall((without_credentials(text) if holds else text).lower())
             counts[""] += len(words)
             keys = np.fromiter((xxhash.xxh64_intdigest(w.encode(), 42) for w in words), np.uint64, len(words))
             for i in np.nonzero(wanted.may_contain(keys))[0]:
-                counts[words[i]] = counts.get(words[i], 0) + 1
-        return pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                               ["word", "n"])
+                word = words[i]
+                counts[word] = counts.get(word, 0) + 1
+                if len(known := texts.setdefault(word, set())) < LEAST_TEXTS:
+                    known.add(key)
+        rows = [(word, 0 if i else counts[word], key) for word, known in texts.items() for i, key in enumerate(known)]
+        words, n, keys = zip(*rows)
+        return pa.record_batch([pa.array(words, pa.string()), pa.array(n, pa.int64()), pa.array(keys, pa.int64())],
+                               ["word", "n", "text_key"])
 
     return count
 
@@ -165,19 +191,21 @@ def costs_of(values: pa.Array, words: pa.Array) -> pa.Array:
                     pa.float64())
 
 
-def guess_costs(docs: DataFrame, values: DataFrame) -> DataFrame:
+def guess_costs(docs: DataFrame, values: DataFrame, holders: DataFrame) -> DataFrame:
     """(value, guesses) of distinct values, ``guesses`` being a decimal logarithm.
 
-    A word takes as many guesses as there are words in the corpus for each time it occurs.
+    A known word takes as many guesses as there are words in the corpus for each time it occurs, up to a fixed limit.
+    ``holders`` has the keys of all texts with credentials.
     """
     words = F.arrow_udf(words_of, "array<string>")(values["value"])
     parts = stored(values.select("value", F.explode(words).alias("word")), "value-words")
     wanted = KeyFilter(parts.select(F.xxhash64("word")))
-    counts = stored(arrow_map(docs.select("text"), word_counts(wanted), "word string, n bigint").groupBy("word").agg(
-        F.sum("n").alias("n")), "word-counts")
+    counts = arrow_map(docs.select("text"), word_counts(wanted, KeyFilter(holders)), "word string, n bigint, text_key bigint")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.approx_count_distinct("text_key").alias("texts"))
+    counts = stored(counts.where((F.col("texts") >= LEAST_TEXTS) | (F.col("word") == "")), "word-counts")
     total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 1
     known = parts.join(counts, "word").groupBy("value").agg(F.map_from_entries(F.collect_set(
-        F.struct("word", F.log10(F.lit(float(total)) / F.col("n"))))).alias("words"))
+        F.struct("word", F.least(F.lit(MOST_WORD_GUESSES), F.log10(F.lit(float(total)) / F.col("n")))))).alias("words"))
     return values.join(known, "value", "left").select(
         "value", F.arrow_udf(costs_of, "double")("value", "words").alias("guesses"))
 
@@ -194,7 +222,8 @@ def secrets(docs: DataFrame) -> DataFrame:
     rows = stored(docs.select("doc_id", text_key(docs["text"]).alias("key"), found.alias("found"))
                   .select("doc_id", "key", "found.*"), "secrets")
     values = rows.select("doc_id", "key", F.explode("values").alias("v")).select("doc_id", "key", "v.*")
-    hard = guess_costs(docs, stored(values.select("value").distinct(), "credential-values")).where(
+    holders = stored(rows.where((F.size("spans") > 0) | (F.size("values") > 0)).select("key").distinct(), "credential-texts")
+    hard = guess_costs(docs, stored(values.select("value").distinct(), "credential-values"), holders).where(
         F.col("guesses") >= LEAST_GUESSES)
     added = values.join(hard, "value").groupBy(F.col("doc_id").alias("id"), F.col("key").alias("other_key")).agg(
         F.collect_set(F.struct("start", F.lit(KINDS.index("guess")).alias("kind"), "end")).alias("added"))

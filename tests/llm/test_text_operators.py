@@ -269,6 +269,15 @@ def test_secrets_need_a_costly_value(table):
     assert found == {("guess", "kX#9!vQz@77pL"), ("assign", "token = abcdefgh12"), ("hex", "0a" * 16)}
 
 
+def test_a_secret_is_no_word_of_the_corpus(table):
+    secret = "kqzvwjxhtbnmrp"  # an invented credential
+    rows = [(i, f"{prose(i, 20)} my password is {secret}") for i in range(6)] + [(6, f"password is banana, not {secret}")]
+    rows += [(10 + i, f"{prose(i, 20)} ripe banana {i}") for i in range(4)]
+    got = {r.doc_id: r.spans for r in credentials.secrets(table(rows, "doc_id int, text string")).collect()}
+    for i, text in rows:
+        assert [text[s.start:s.end] for s in got[i]] == [secret] * (i < 6)
+
+
 @pytest.mark.parametrize("line", ["'password' => '{}'", "SECRET_KEY = '{}'", "secret_key_base: {}", "secretKey := {}",
                                   "config['api_key'] = \"{}\"", "if token == '{}'", "my password is {}"])
 def test_values_are_found_after_any_operator(line):

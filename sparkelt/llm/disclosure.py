@@ -3,7 +3,8 @@
 Addresses, card and phone numbers are found by pattern.  Removing them is not enough where a word occurs almost only
 next to one of them: a rare name beside an e-mail address still says whose it is.  How strongly a term reveals an
 entity is measured over the corpus, as the share of the entity's information that the term carries (pointwise mutual
-information over the entity's information content).  Terms above one threshold are generalised, above another removed.
+information over the entity's information content).  Terms above one threshold are generalised, above another removed,
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key
+from sparkelt.llm.common import (KeyFilter, arrow_map, documents, hex_digest, prepared, stored, text_key, window_hashes,
+                                 word_hashes)
 
 # Pattern kinds, then the two kinds that the corpus adds, in the order in which spans with equal starts are listed.
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
 # Terms are looked for among this many words on either side of an entity.
 NEIGHBOURS = 8
 NEIGHBOUR_CHARS = 160
-# A term counts as evidence only in this many different surroundings, since copies of one passage prove nothing.
-LEAST_SURROUNDINGS = 3
+# A term counts as evidence only in this many documents that are not copies of each other.
+LEAST_DOCUMENTS = 3
+# Odd multipliers, each of which puts hashes in another order.
+ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 GENERALISE_FROM, REMOVE_FROM = 0.7, 0.9
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -85,33 +89,38 @@ def neighbours(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Each word near each entity of a text, with the entity and the word's own neighbours."""
+    """Each word near each entity of a text, with the entity."""
     found = []
     for start, kind, end in spans:
         value = text[start:end].lower() if kind < 2 else re.sub("[^0-9]", "", text[start:end])
         near = [s for s in neighbours(text, start, end) if not any(a < s[1] and s[0] < b for a, _, b in spans)]
-        terms = ["", *[text[a:b].lower() for a, b in near], ""]
-        for i, (a, b) in enumerate(near, 1):
-            found.append({"entity": f"{KINDS[kind]}:{value}", "term": terms[i], "start": a, "end": b,
-                          "surroundings": xxhash.xxh64_intdigest(f"{terms[i - 1]} {terms[i + 1]}".encode()) >> 1})
+        found += [{"entity": f"{KINDS[kind]}:{value}", "term": text[a:b].lower()} for a, b in near]
     return found
 
 
+def origins(text: str) -> list[int]:
+    """The first three words in a row of a text, in each of three orders: mostly equal for copies, even edited ones."""
+    hashes = window_hashes(word_hashes(text.encode().split()), 3)
+    if not len(hashes):
+        hashes = np.array([xxhash.xxh3_64_intdigest(text.encode())], np.uint64)
+    return (hashes[:, None] * ORDERS).min(axis=0).view(np.int64).tolist()
+
+
 SPAN = "struct<start: int, kind: int, end: int>"
-MENTION = "struct<entity: string, term: string, start: int, end: int, surroundings: bigint>"
+MENTION = "struct<entity: string, term: string>"
 SPAN_TYPE = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-MENTION_TYPE = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                          ("surroundings", pa.int64())])
+MENTION_TYPE = pa.struct([("entity", pa.string()), ("term", pa.string())])
 
 
 def personal_data(texts: pa.Array) -> pa.Array:
-    spans, near = [], []
+    spans, near, sources = [], [], []
     for text in texts.to_pylist():
         found = personal_spans(text or "")
         spans.append([dict(zip(("start", "kind", "end"), span)) for span in found])
         near.append(mentions(text, found) if found else [])
-    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(SPAN_TYPE)), pa.array(near, pa.list_(MENTION_TYPE))],
-                                      ["spans", "mentions"])
+        sources.append(origins(text) if found else [])
+    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(SPAN_TYPE)), pa.array(near, pa.list_(MENTION_TYPE)),
+                                       pa.array(sources, pa.list_(pa.int64()))], ["spans", "mentions", "origins"])
 
 
 def documents_with(terms: KeyFilter):
@@ -128,16 +137,42 @@ def documents_with(terms: KeyFilter):
     return find
 
 
+def occurrences(terms: KeyFilter):
+    """Maps documents to the places of those of their words that may be among ``terms``, outside personal data."""
+
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, found = [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
+            words = list(set(TERM.findall(text or "")))
+            keys = np.fromiter((xxhash.xxh64_intdigest(w.lower().encode(), 42) for w in words), np.uint64, len(words))
+            hits = {words[i] for i in np.nonzero(terms.may_contain(keys))[0]}
+            if hits:
+                key = np.uint64(xxhash.xxh64_intdigest(text.encode(), 42)).view(np.int64)
+                spans = personal_spans(text)
+                places = [(key, m[0].lower(), *m.span()) for m in TERM.finditer(text) if m[0] in hits
+                          and not any(a < m.end() and m.start() < b for a, _, b in spans)]
+                rows += [row] * len(places)
+                found += places
+        keys, words, starts, ends = zip(*found) if found else [()] * 4
+        return pa.record_batch([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()),
+                                pa.array(words, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                               ["doc_id", "key", "term", "start", "end"])
+
+    return find
+
+
 def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """(entity, term, disclosure) of the terms that reveal an entity, from all documents and their mentions.
 
     disclosure is 1 if the term never occurs without the entity, and 0 if they are independent.
     """
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "key").alias("entity_documents"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("surroundings").alias("surroundings"))
-    pairs = pairs.where(F.col("surroundings") >= LEAST_SURROUNDINGS)
-    together = near.join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(
-        F.count_distinct("doc_id", "key").alias("both"))
+    pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+    together = near.join(pairs.drop("n"), ["entity", "term"]).select("entity", "term", "doc_id", "key", "origins").distinct()
+    # The middle count of the three orders: one may mislead, where an edit happens to come first in it.
+    unrelated = F.sort_array(F.array(*[F.approx_count_distinct(F.col("origins")[i]) for i in range(len(ORDERS))]))[1]
+    together = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), unrelated.alias("unrelated"))
+    together = together.where(F.col("unrelated") >= LEAST_DOCUMENTS).drop("unrelated")
     together = stored(together.join(entities, "entity"), "entity-terms")
     wanted = KeyFilter(together.select(F.xxhash64("term")))
     spread = arrow_map(docs.select("text"), documents_with(wanted), "term string").groupBy("term").agg(
@@ -155,15 +190,17 @@ def disclosures(docs: DataFrame) -> DataFrame:
     and empty texts have no spans; every row gives one row, and repeated rows equal ones.
     """
     docs = prepared(docs).select("doc_id", "text")
-    found = F.arrow_udf(personal_data, f"struct<spans: array<{SPAN}>, mentions: array<{MENTION}>>")(docs["text"])
+    found = F.arrow_udf(personal_data, f"struct<spans: array<{SPAN}>, mentions: array<{MENTION}>, origins: array<bigint>>")(docs["text"])
     rows = stored(docs.select("doc_id", text_key(docs["text"]).alias("key"), found.alias("found"))
                   .select("doc_id", "key", "found.*"), "personal-data")
-    near = rows.select("doc_id", "key", F.explode("mentions").alias("m")).select("doc_id", "key", "m.*")
+    near = rows.select("doc_id", "key", "origins", F.explode("mentions").alias("m")).select("doc_id", "key", "origins", "m.*")
     terms = revealing_terms(docs, near).where(F.col("disclosure") >= GENERALISE_FROM)
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, KINDS.index("remove")).otherwise(KINDS.index("generalise"))
-    added = near.join(terms, ["entity", "term"]).groupBy("doc_id", "key", "start", "end").agg(F.min(kind).alias("kind"))
-    added = added.groupBy(F.col("doc_id").alias("id"), F.col("key").alias("other_key")).agg(
-        F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+    terms = stored(terms.groupBy("term").agg(F.min(kind).alias("kind")), "revealing-terms")
+    places = arrow_map(docs, occurrences(KeyFilter(terms.select(F.xxhash64("term")))),
+                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key bigint, term string, start int, end int")
+    added = places.join(terms, "term").groupBy(F.col("doc_id").alias("id"), F.col("key").alias("other_key")).agg(
+        F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     joined = rows.join(added, rows["doc_id"].eqNullSafe(added["id"]) & (rows["key"] == added["other_key"]), "left")
     return joined.select("doc_id", F.col("key").alias("text_key"), F.sort_array(
         F.concat("spans", F.coalesce("added", F.expr(f"cast(array() AS array<{SPAN}>)")))).alias("spans"))

@@ -253,6 +253,17 @@ def test_rare_companions_of_an_address_are_removed(table):
     assert all(texts[i] == text for i, text in rows if i >= 100)
 
 
+def test_a_name_in_signatures_is_removed_everywhere(table):
+    # An invented person.  Their signature never changes, and copies of one letter prove nothing about its words.
+    rows = [(i, f"Zorblax wrote: {prose(i, 30)} Regards Zorblax Quim zq@example.com") for i in range(8)]
+    rows += [(10, f"{prose(10, 40)} says Zorblax {prose(11, 40)}")]
+    rows += [(20 + i, f"{prose(20, 40)} ask Vintrop at vt@example.com {prose(21, 40)} {i}") for i in range(6)]
+    rows += [(100 + i, f"{prose(i, 20)} Regards") for i in range(200)]
+    texts = {r.doc_id: r.text for r in disclosure.sanitised(table(rows, "doc_id int, text string")).collect()}
+    assert not any("Zorblax" in text or "Quim" in text for text in texts.values())
+    assert all("Vintrop" in texts[20 + i] for i in range(6))
+
+
 def test_guess_costs_take_the_cheapest_cut():
     words = {"correct": 3.0, "horse": 4.0, "password": 2.0}
     cost = lambda value: credentials.guess_cost(value, words)

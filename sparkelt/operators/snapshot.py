@@ -23,14 +23,19 @@ def keep_unless(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+def load_day(df: DataFrame, ts_col: str = "loaded_at") -> Column:
+    """The day of each row's load: the partition column where the table is stored by day, so that Spark skips other days."""
+    return F.col("load_day") if "load_day" in df.columns else load_date(F.col(ts_col))
+
+
 def max_load_date(df: DataFrame, ts_col: str = "loaded_at") -> Column:
     """``SELECT MAX(DATE(loaded_at))`` as a scalar subquery (NULL on empty input)."""
-    return df.select(F.max(load_date(F.col(ts_col)))).scalar()
+    return df.select(F.max(load_day(df, ts_col))).scalar()
 
 
 def latest_batch(df: DataFrame, ts_col: str = "loaded_at") -> DataFrame:
     """Every row of the table's latest load day, all loads of that day included."""
-    return df.where(load_date(F.col(ts_col)) == max_load_date(df, ts_col))
+    return df.where(load_day(df, ts_col) == max_load_date(df, ts_col))
 
 
 def dedupe_latest(df: DataFrame, cols, ts_col: str = "loaded_at") -> DataFrame:
@@ -54,10 +59,12 @@ def refresh_bronze(stage: DataFrame, cols, previous: DataFrame | None = None) ->
     If staging has no load at all, the previous bronze (if any) is kept.
     """
     fresh = dedupe_latest(latest_batch(stage), cols)
-    if previous is None:
-        return fresh
-    keep_previous = max_load_date(stage).isNull()
-    return fresh.unionByName(previous.select(*cols, "loaded_at").where(keep_previous))
+    return fresh if previous is None else keep_if_empty(fresh, stage, previous)
+
+
+def keep_if_empty(fresh: DataFrame, stage: DataFrame, previous: DataFrame) -> DataFrame:
+    """``fresh``, or the previous bronze if staging has no load."""
+    return fresh.unionByName(previous.select(*fresh.columns).where(max_load_date(stage).isNull()))
 
 
 def _parent_key_stats(parent: DataFrame, key: str) -> tuple[int, bool]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkelt.operators.snapshot import orphans, purge_orphans, refresh_bronze
+from sparkelt.operators.snapshot import keep_if_empty, orphans, purge_orphans, refresh_bronze
 from sparkelt.plans.common import Job
 from sparkelt.tables import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES, TableSpec
 
@@ -18,8 +18,12 @@ def bronze_table(stage: DataFrame, spec: TableSpec, previous: DataFrame | None =
 
 
 def sales_bronze(sales_stage: DataFrame, customer_bronze: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Latest-day sales, de-duplicated, without sales of unknown customers."""
-    return purge_orphans(bronze_table(sales_stage, SALES, previous), customer_bronze, "customer_id")
+    """Latest-day sales, de-duplicated, without sales of unknown customers.
+
+    If staging has no load at all, the previous bronze stays as it is.
+    """
+    fresh = purge_orphans(bronze_table(sales_stage, SALES), customer_bronze, "customer_id")
+    return fresh if previous is None else keep_if_empty(fresh, sales_stage, previous)
 
 
 def bronze_from_job(job: Job, spec: TableSpec) -> DataFrame:

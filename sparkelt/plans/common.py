@@ -11,10 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkelt.functions.timefns import RunClock, run_clock
+from sparkelt.functions.timefns import RunClock, retention_cutoff, run_clock
+from sparkelt.operators.snapshot import purge_retention
 from sparkelt.session import apply_job_conf, work_root
+from sparkelt.sources.staging import StagingTable
 from sparkelt.sources.tables import read_table
 from sparkelt.sources.warehouse import Warehouse, fresh_warehouse
+from sparkelt.tables import TableSpec
 
 # The daily run fires at 13:00 UTC; the bundled snapshot tables lead up to the
 # run of this day.
@@ -45,15 +48,24 @@ class Job:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+    def about_to_write(self, layer: str, table: str) -> None:
         if self.stop_before == f"{layer}:{table}":
             raise RunInterrupted(self.stop_before)
+
+    def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        self.about_to_write(layer, table)
         return self.warehouse.write(df, layer, table, self.clock.tag)
 
-    def write_listing(self, files: list[str], layer: str, table: str) -> list[str]:
-        if self.stop_before == f"{layer}:{table}":
-            raise RunInterrupted(self.stop_before)
-        return self.warehouse.write_listing(files, layer, table, self.clock.tag)
+    def latest(self, layer: str, table: str) -> DataFrame | None:
+        """The table as the last earlier run of this warehouse left it, if any did."""
+        tag = self.warehouse.latest_before(layer, table, self.clock.tag)
+        return self.warehouse.read(layer, table, tag) if tag else None
+
+    def staging(self, spec: TableSpec, given: DataFrame) -> StagingTable:
+        """The warehouse's staging table; the first run starts it from the retained rows of ``given``."""
+        stored = StagingTable(self.spark, f"{self.warehouse.root}/staging_days/{spec.stage_table}", spec)
+        stored.start(purge_retention(given, retention_cutoff(self.clock.today)))
+        return stored
 
     def restarted(self) -> "Job":
         """The same run started again on the same warehouse."""

@@ -7,13 +7,14 @@ A value that does not convert aborts the whole table's load for the day.
 Then rows older than the retention window are purged.
 
 The load is written in three committed steps: the new rows with their
-source file (``loads``), the staging snapshot, and the ledger.  A restart
+source file (``loads``), the staging table's new partition, and the ledger.  A restart
 of the same run reuses every committed step, so no file is appended twice and
 the ledger ends with exactly one row per loaded file version.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from sparkelt.functions.conversion import DECIMAL_SHAPE, converted, fails
 from sparkelt.functions.timefns import retention_cutoff, to_local_time, ts_lit
-from sparkelt.operators.snapshot import purge_retention
-from sparkelt.plans.common import Job, RunInterrupted
+from sparkelt.plans.common import NEXT_RUN_UTC, Job, RunInterrupted
+from sparkelt.plans.concurrency import run_steps
 from sparkelt.sources import stage
 from sparkelt.tables import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STAGED, STORES, TableSpec
 
 LEDGER_COLUMNS = ["file_path", "size_bytes", "modified_at", "loaded_at_utc"]
+LEDGER_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp_ntz, loaded_at_utc timestamp_ntz"
 
 
 # ---------------------------------------------------------------- operators
@@ -64,26 +66,26 @@ def table_files(stage_files: DataFrame, spec: TableSpec) -> DataFrame:
     return stage_files.where(stage.table_name(F.col("file_path")) == spec.file_prefix)
 
 
-def row_fails(spec: TableSpec):
-    """True for a record holding a value that does not convert to its column's type."""
-    checks = [fails(raw, t) for _, t, raw in positional_values(spec) if t != "string"]
-    return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+def failed_values(spec: TableSpec):
+    """How many of a record's values do not convert to their column's type."""
+    checks = [fails(raw, t).cast("int") for _, t, raw in positional_values(spec) if t != "string"]
+    return reduce(lambda a, b: a + b, checks, F.lit(0))
 
 
 def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataFrame,
                ledger: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Append the table's new stage files to staging and purge expired rows.
 
-    ``staging`` is the previous snapshot as read (its files are reused).
-    Returns the staging snapshot, the ledger rows of the files loaded and
-    whether the load was aborted by a value that does not convert.
+    ``staging`` is the table that a warehouse without staging starts from.
+    Returns the retained staging rows with their ``load_day``, the ledger rows
+    of the files loaded and whether the load was aborted by a value that does
+    not convert.
 
     The list of files to load is committed first; a restarted load reads the
     same files and records exactly those, whatever has arrived since.  They are
-    parsed once: their converted rows are written with a failure flag, and the
-    load counts only when no written row carries it.  Only the new rows are
-    written: the snapshot lists the previous snapshot's files plus this run's
-    load folder, and retention is a filter on read.
+    parsed once: their converted rows are written with their number of failed
+    values, and the load counts only if no row has any.  The new rows become a
+    partition of their own, and expired days are left out when reading.
     """
     version = ["file_path", "size_bytes", "modified_at"]
     chosen = job.write(table_files(stage.new_files(stage_files, ledger), spec).select(*version),
@@ -91,20 +93,51 @@ def load_table(job: Job, spec: TableSpec, staging: DataFrame, stage_files: DataF
     records = stage.parse_records(table_files(stage_files, spec).join(chosen, version, "left_semi"))
     converted_rows = records.select(
         "file_path", *[converted(raw, t).alias(name) for name, t, raw in positional_values(spec)],
-        row_fails(spec).alias("__failed"))
+        failed_values(spec).alias("failed_values"))
     loads = job.write(converted_rows.withColumn("loaded_at", ts_lit(job.clock.local)), "loads", spec.stage_table)
-    failed = loads.where(F.col("__failed")).limit(1).count() > 0
-    kept = list(staging.inputFiles())
-    listing = job.write_listing(kept if failed else kept + loads.inputFiles(), "staging", spec.stage_table)
-    staged = purge_retention(read_staging(job.spark, listing, spec), retention_cutoff(job.clock.today))
+    failed = not loads.where("failed_values > 0").isEmpty()
+    stored = job.staging(spec, staging)
+    job.about_to_write("staging", spec.stage_table)
     if failed:
         chosen = chosen.limit(0)
+    else:
+        stored.add(loads, job.clock.tag)
+    staged = stored.read(since=retention_cutoff(job.clock.today).date())
     return staged, chosen.withColumn("loaded_at_utc", ts_lit(job.clock.utc)), failed
 
 
-def read_staging(spark: SparkSession, files: list[str], spec: TableSpec) -> DataFrame:
-    """A staging snapshot from its files, in the table's staging schema."""
-    return spark.read.schema(spec.stage_schema).parquet(*files)
+def load_folder(job: Job, folder: str, staging: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:
+    """Load the new CSV exports below ``folder`` into the five staging tables; one row per file tells what it brought.
+
+    The folder is listed first, and only files that the ledger has not seen are opened, each once.  Their paths, not their
+    texts, pass through the driver.  ``failed_values`` are the values that keep a table's files from loading; then
+    ``loaded_rows`` is 0 for all of them.  Files of no known table are listed without records.
+    """
+    files = job.write(stage.new_files(stage.list_stage_dir(job.spark, folder), ledger).select(
+        "file_path", "size_bytes", "modified_at", stage.table_name(F.col("file_path")).alias("table_name")), "stage", "new_files")
+    paths: dict[str, list[str]] = {}
+    for row in files.select("table_name", "file_path").toLocalIterator():
+        paths.setdefault(row.table_name, []).append(row.file_path)
+
+    def load(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        texts = stage.read_stage_dir(job.spark, folder, paths.get(spec.file_prefix, []))
+        _, loaded, failed = load_table(job, spec, staging[spec.entity], texts, ledger)
+        rows = job.warehouse.read("loads", spec.stage_table, job.clock.tag)
+        return loaded, rows.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("failed_values").alias("failed_values"),
+            (F.lit(0) if failed else F.count(F.lit(1))).cast("bigint").alias("loaded_rows"))
+
+    loads = run_steps({spec.entity: (lambda spec=spec: load(spec)) for spec in STAGED})
+    extend_ledger(job, ledger, [loaded for loaded, _ in loads.values()])
+    brought = reduce(lambda a, b: a.unionByName(b), [report for _, report in loads.values()])
+    return files.select("file_path", "table_name").join(brought, "file_path", "left").fillna(0)
+
+
+def load_new_warehouse(spark: SparkSession, folder: str, run_at_utc: dt.datetime = NEXT_RUN_UTC) -> DataFrame:
+    """Load a folder of CSV exports into five empty staging tables with an empty ledger; one row per file."""
+    job = Job(spark, folder, run_at_utc)
+    staging = {spec.entity: spark.createDataFrame([], spec.stage_schema) for spec in STAGED}
+    return load_folder(job, folder, staging, spark.createDataFrame([], LEDGER_SCHEMA))
 
 
 def extend_ledger(job: Job, ledger: DataFrame, loaded: list[DataFrame]) -> DataFrame:
@@ -312,7 +345,7 @@ def _load_and_record(job: Job, spec: TableSpec) -> DataFrame:
     ledger = job.table("load_ledger")
     staged, loaded, _ = load_table(job, spec, job.table(spec.stage_table), _stage(job), ledger)
     extend_ledger(job, ledger, [loaded])
-    return staged
+    return staged.select(*spec.names, "loaded_at")
 
 
 # The same results stated in SQL (DuckDB) over the input tables; the tests compare the jobs with them.

@@ -172,17 +172,21 @@ def refresh_silver(job: Job, bronze: dict[str, DataFrame], silver: dict[str, Dat
     """Merge bronze into the four silver tables, dimensions first; write each one.
 
     Each table's change feed is written first: the merge reads it several
-    times, and it documents what the run applied.
+    times, and it documents what the run applied.  An empty bronze table means
+    that nothing was ever loaded, and changes nothing in silver.
     """
     feeds = f"{layer}_changes"
 
+    def known(changes: DataFrame, entity: str) -> DataFrame:
+        return changes.limit(0) if bronze[entity].isEmpty() else changes
+
     def merge_dimension(spec: TableSpec) -> DataFrame:
-        changes = job.write(dimension_changes(bronze[spec.entity], silver[spec.entity], spec), feeds,
-                            spec.scd_table)
+        changes = known(dimension_changes(bronze[spec.entity], silver[spec.entity], spec), spec.entity)
+        changes = job.write(changes, feeds, spec.scd_table)
         return job.write(refresh_dimension(silver[spec.entity], changes, spec, now), layer, spec.scd_table)
 
     out = run_steps({spec.entity: (lambda spec=spec: merge_dimension(spec)) for spec in DIMENSIONS})
-    changes = job.write(sales_changes(bronze[SALES.entity], silver[SALES.entity]), feeds, SALES.scd_table)
+    changes = job.write(known(sales_changes(bronze[SALES.entity], silver[SALES.entity]), SALES.entity), feeds, SALES.scd_table)
     inserts = job.write(resolved_inserts(changes, out), feeds, "resolved_sales")
     fact, skipped = refresh_sales_fact(silver[SALES.entity], changes, inserts, now), unmatched(inserts)
     writes = {SALES.entity: lambda: job.write(fact, layer, SALES.scd_table)}

@@ -139,17 +139,13 @@ def new_files(stage_files: DataFrame, ledger: DataFrame) -> DataFrame:
         "reloaded", F.coalesce(F.col("reloaded"), F.lit(False)))
 
 
-def read_stage_dir(spark: SparkSession, root: str) -> DataFrame:
-    """A stage folder of CSV exports as stage rows: path below ``root``, size, time and text.
-
-    Files are found recursively (``*.csv``); the listing and reading run on the
-    executors through the binary file source, one file per row.
-    """
+def _folder_rows(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The CSV files below ``paths`` as stage rows; Spark opens them only if their text is selected."""
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .load(root)
+        .load(paths)
     )
     bare = root.split("://", 1)[1] if "://" in root else root.split(":", 1)[-1]
     bare = bare.rstrip("/")
@@ -163,6 +159,22 @@ def read_stage_dir(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def list_stage_dir(spark: SparkSession, root: str) -> DataFrame:
+    """Path below ``root``, size and time of every CSV export in a stage folder.  No file is opened."""
+    return _folder_rows(spark, root, [root]).drop("content")
+
+
+def read_stage_dir(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """A stage folder of CSV exports as stage rows: path below ``root``, size, time and text.
+
+    With ``paths`` (below the root), only these files are read.  Reading runs on the executors, one file per row.
+    """
+    full = [root] if paths is None else [f"{root.rstrip('/')}/{path}" for path in paths]
+    if not full:
+        return spark.createDataFrame([], "file_path string, size_bytes bigint, modified_at timestamp_ntz, content string")
+    return _folder_rows(spark, root, full)
+
+
 def table_files_of(stage_files: DataFrame, prefix: str) -> DataFrame:
     """The stage files of one export table."""
     return stage_files.where(table_name(F.col("file_path")) == prefix)

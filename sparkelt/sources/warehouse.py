@@ -11,7 +11,8 @@ written after Spark's job commit, so a reader never sees a half-written
 table and the previous run's snapshot stays intact until the new one commits.
 A restarted run finds the committed steps of its own run tag and reuses them;
 an unfinished attempt is left where it is and a new attempt is written beside
-it.  Nothing is ever deleted or overwritten.
+it.  No snapshot is ever deleted or overwritten.  The commit markers are also the
+record of runs: a later run finds the last committed state of every table there.
 
 Writing a snapshot also cuts the lineage: later steps read the Parquet files,
 not the plan that produced them.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 
-class _FileSystem:
+class FileSystem:
     """Hadoop file system access, so the store works on any cluster URI."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,6 +48,10 @@ class _FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if bool(s.isDirectory()) == dirs)
 
+    def delete(self, path: str) -> None:
+        """Delete a folder that the caller made itself; a missing one is no error."""
+        self._fs.delete(self._path_cls(path), True)
+
     def glob_parents(self, pattern: str) -> list[str]:
         """Names of the folders holding the files that match ``pattern`` (one listing call)."""
         found = self._fs.globStatus(self._path_cls(pattern))
@@ -57,7 +62,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark, self.root)
+        self._fs = FileSystem(spark, self.root)
 
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -94,24 +99,6 @@ class Warehouse:
         self._fs.touch(f"{run_dir}/{MARKER}.{attempt}")
         return self.read(layer, table, run_tag)
 
-    def write_listing(self, files: list[str], layer: str, table: str, run_tag: str) -> list[str]:
-        """Commit a snapshot made of existing immutable Parquet files, without copying them.
-
-        The listing itself is a one-column Parquet table of file paths (one row
-        per file, so it stays small next to the data it names).
-        """
-        if not self.committed(layer, table, run_tag):
-            run_dir = self._run_dir(layer, table, run_tag)
-            attempt = f"attempt-{uuid.uuid4().hex[:12]}"
-            rows = [(f,) for f in sorted(set(files))]
-            self.spark.createDataFrame(rows, "path string").coalesce(1).write.mode("errorifexists").parquet(
-                f"{run_dir}/{attempt}")
-            self._fs.touch(f"{run_dir}/{MARKER}.{attempt}")
-        return self.read_listing(layer, table, run_tag)
-
-    def read_listing(self, layer: str, table: str, run_tag: str) -> list[str]:
-        return sorted(r.path for r in self.read(layer, table, run_tag).collect())
-
     def runs(self, layer: str, table: str) -> list[str]:
         """Committed run tags of a table, oldest first."""
         return self._fs.glob_parents(f"{self._table_dir(layer, table)}/*/{MARKER}.*")
@@ -121,6 +108,7 @@ class Warehouse:
         earlier = [t for t in self.runs(layer, table) if t < run_tag]
         return earlier[-1] if earlier else None
 
+
 def fresh_warehouse(spark: SparkSession, parent: str, name: str = "warehouse") -> Warehouse:
     """A new, empty warehouse folder below ``parent``."""
     return Warehouse(spark, f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")

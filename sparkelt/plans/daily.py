@@ -11,6 +11,7 @@ reads this run's bronze, and the fact reads the refreshed dimensions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,28 +115,21 @@ def _empty(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def replay_silver(spark: SparkSession, staging: dict[str, DataFrame], silver_schemas: dict[str, DataFrame],
-                  job: Job, hour_utc: int = 13) -> dict[str, DataFrame]:
-    """Rebuild silver from empty by replaying each staging load day in order.
+def bronze_by_day(spark: SparkSession, staging: dict[str, DataFrame]) -> Iterator[tuple[dt.date, dict[str, DataFrame]]]:
+    """Each load day in order, with the bronze tables as they stood after it.
 
     A day's bronze is that day's de-duplicated load of each table, sales of
-    unknown customers left out (a table without a load that day keeps its
-    previous bronze); silver then merges it
-    at the local time of that day's scheduled run.  Each day's silver is
-    written before the next day starts, so the plan never grows with the
-    number of days.  The loop runs one distributed merge per load day: the
-    days are few (the retention window) and each depends on the one before.
+    unknown customers left out.  A table without a load that day keeps its
+    previous bronze, which is then the same object as the day before.
     """
     dates = {}
     for spec in (*DIMENSIONS, SALES):
         days = staging[spec.entity].where(F.col("loaded_at").isNotNull()).select(
             load_date(F.col("loaded_at")).alias("d")).distinct()
         dates[spec.entity] = {r.d for r in days.collect()}
-    all_days = sorted(set().union(*dates.values()))
-    silver = {spec.entity: _empty(spark, silver_schemas[spec.entity]) for spec in SILVER_SPECS}
     bronze: dict[str, DataFrame] = {}
-    for day in all_days:
-        day_job = Job(spark, job.tables_dir, dt.datetime.combine(day, dt.time(hour_utc)), warehouse=job.warehouse)
+    for day in sorted(set().union(*dates.values())):
+        bronze = dict(bronze)
         for spec in (*DIMENSIONS, SALES):
             if day in dates[spec.entity] or spec.entity not in bronze:
                 rows = staging[spec.entity].where(load_date(F.col("loaded_at")) == F.lit(day))
@@ -143,6 +137,22 @@ def replay_silver(spark: SparkSession, staging: dict[str, DataFrame], silver_sch
                 if spec is SALES:
                     # Only when they arrive: sales kept from an earlier day stay as they are.
                     bronze[spec.entity] = purge_orphans(bronze[spec.entity], bronze[CUSTOMERS.entity], "customer_id")
+        yield day, bronze
+
+
+def replay_silver(spark: SparkSession, staging: dict[str, DataFrame], silver_schemas: dict[str, DataFrame],
+                  job: Job, hour_utc: int = 13) -> dict[str, DataFrame]:
+    """Rebuild silver from empty by replaying each staging load day in order.
+
+    Silver merges each day's bronze at the local time of that day's scheduled
+    run.  Each day's silver is written before the next day starts, so the plan
+    never grows with the number of days.  The loop runs one distributed merge
+    per load day: the days are few (the retention window) and each depends on
+    the one before.
+    """
+    silver = {spec.entity: _empty(spark, silver_schemas[spec.entity]) for spec in SILVER_SPECS}
+    for day, bronze in bronze_by_day(spark, staging):
+        day_job = Job(spark, job.tables_dir, dt.datetime.combine(day, dt.time(hour_utc)), warehouse=job.warehouse)
         written = refresh_silver(day_job, bronze, silver, day_job.clock.local, layer="replay",
                                  quarantine=False)
         silver = {spec.entity: written[spec.entity] for spec in SILVER_SPECS}

@@ -28,9 +28,9 @@ from sparkelt.llm.common import documents, hex_digest, prepared
 # Unicode white space.  str.split() also cuts at the four separators 1C to 1F, which tokenizers keep as symbols.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# Words up to this length are remembered by each worker, so that a frequent word is merged once.
+# Words up to this length, and their pieces, are remembered by each worker, so that a frequent one is merged once.
 REMEMBERED_CHARS = 48
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 19
 
 
 def byte_symbols() -> list[str]:
@@ -48,16 +48,21 @@ class BytePairCodec:
         model = settings["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.suffix = model["end_of_word_suffix"] or ""
-        self.merges = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            self.merges[self.vocabulary[a], self.vocabulary[b]] = (rank, self.vocabulary[a.removesuffix(self.suffix) + b])
+        # The rank of each pair of symbols that merges, the pair as one number, and what each rank merges into.
+        self.ids = 1 + max(self.vocabulary.values())
+        pairs = [(self.vocabulary[a] * self.ids + self.vocabulary[b], self.vocabulary[a.removesuffix(self.suffix) + b])
+                 for a, b in model["merges"]]
+        self.ranks = {pair: rank for rank, (pair, _) in enumerate(pairs)}
+        self.merged = [new for _, new in pairs]
         self.specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.strings = {i: token for token, i in (self.vocabulary | self.specials).items()}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", WHITE_SPACE))
-        self.symbols = byte_symbols()
+        self.inner = [self.vocabulary.get(symbol) for symbol in byte_symbols()]
+        self.final = [self.vocabulary.get(symbol + self.suffix) for symbol in byte_symbols()]
         self.remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
+        self.remembered_piece = lru_cache(REMEMBERED_WORDS)(self._encode_piece)
 
     def __reduce__(self):
         return received, (self.settings,)
@@ -69,36 +74,43 @@ class BytePairCodec:
 
     def merge(self, symbols: list[int]) -> list[int]:
         """The symbols after all merges, best rank first and leftmost among equals."""
-        merges, end = self.merges, len(symbols)
-        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = [(found[0], at, found[1]) for at, pair in enumerate(zip(symbols, symbols[1:]))
-                 if (found := merges.get(pair))]
+        ranks, ids, end = self.ranks.get, self.ids, len(symbols)
+        # A queue entry is one number that sorts by rank, then by place.
+        queue = [rank * end + at for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if (rank := ranks(a * ids + b)) is not None]
+        if not queue:
+            return symbols
         heapq.heapify(queue)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         gone = -1
         while queue:
-            rank, at, new = heapq.heappop(queue)
-            right = after[at]
-            if symbols[at] == gone or right == end or merges.get((symbols[at], symbols[right])) != (rank, new):
+            rank, at = divmod(heapq.heappop(queue), end)
+            left, right = symbols[at], after[at]
+            if left == gone or right == end or ranks(left * ids + symbols[right]) != rank:
                 continue  # stale: one of the two symbols has been merged since
+            new = self.merged[rank]
             symbols[at], symbols[right] = new, gone
-            after[at] = after[right]
-            if after[at] != end:
-                before[after[at]] = at
-            for a, b in ((before[at], at), (at, after[at])):
-                if a >= 0 and b != end and (found := merges.get((symbols[a], symbols[b]))):
-                    heapq.heappush(queue, (found[0], a, found[1]))
+            after[at] = follower = after[right]
+            if follower != end:
+                before[follower] = at
+                if (rank := ranks(new * ids + symbols[follower])) is not None:
+                    heapq.heappush(queue, rank * end + at)
+            leader = before[at]
+            if leader >= 0 and (rank := ranks(symbols[leader] * ids + new)) is not None:
+                heapq.heappush(queue, rank * end + leader)
         return [s for s in symbols if s != gone]
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        data = piece.encode()
+        symbols = [self.inner[b] for b in data[:-1]]
+        symbols.append(self.final[data[-1]])
+        return self.merge([s for s in symbols if s is not None] if None in symbols else symbols)
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of a run of characters without white space."""
         # Letters are lowered one by one, so a final capital sigma gets no special form.
-        word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids: list[int] = []
-        for piece in self.pieces.findall(word):
-            symbols = [self.symbols[b] for b in piece.encode()]
-            symbols[-1] += self.suffix
-            ids += self.merge([self.vocabulary[s] for s in symbols if s in self.vocabulary])
-        return tuple(ids)
+        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        encode = self.remembered_piece if len(word) <= REMEMBERED_CHARS else self._encode_piece
+        return tuple(chain.from_iterable(map(encode, self.pieces.findall(word))))
 
     def _words(self, text: str) -> list[str]:
         if SEPARATORS.search(text):

@@ -12,13 +12,13 @@ import heapq
 import json
 import os
 import re
+import sys
 import unicodedata
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,18 @@ REMEMBERED_CHARS = 48
 REMEMBERED_WORDS = 1 << 19
 
 
+@cache
+def characters(category: str) -> str:
+    """All characters of a Unicode category, as ranges for a regular expression.
+
+    These are the characters that Python knows.  The ``regex`` package also takes some unassigned code points for letters.
+    """
+    codes = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] == category]
+    first = [c for c, before in zip(codes, [-2, *codes]) if c != before + 1]
+    last = [c for c, after in zip(codes, [*codes[1:], -2]) if c != after - 1]
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(first, last))
+
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte: itself, or the next one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -58,7 +70,8 @@ class BytePairCodec:
         self.strings = {i: token for token, i in (self.vocabulary | self.specials).items()}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern.replace(r"\s", WHITE_SPACE))
+        self.pieces = re.compile(pattern.replace(r"\s", WHITE_SPACE).replace(r"\p{L}", characters("L"))
+                                 .replace(r"\p{N}", characters("N")))
         self.inner = [self.vocabulary.get(symbol) for symbol in byte_symbols()]
         self.final = [self.vocabulary.get(symbol + self.suffix) for symbol in byte_symbols()]
         self.remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)

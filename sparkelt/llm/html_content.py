@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkelt.llm.common import arrow_map, prepared
 from sparkelt.sources.tables import read_table
 
-# The potentials are fitted on at most this many pages, the first by a hash of their id and address.
+# The potentials are fitted on about this many pages, picked by a hash of their id and address.
 TRAINING_PAGES = 2000
 
 # Drawings and formulas that their own tag closes, elements whose text is never shown as prose, then comments,
@@ -45,13 +45,21 @@ FRAME = frozenset(("html", "body", "main", "article"))
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
             "tr": {"td", "th", "tr"}}
 CONTAINERS = frozenset("ul ol menu dl table body".split())
+# Tags that never have an end.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# What publishers call the parts around an article, as tags or in class, id and role.
+# What publishers call the parts around an article, as tags or in class, id and role.  Of a longer name, such as
+# site-header, the last part counts; a part that only says where or what kind of box it is, as in nav-left, does not.
 BOILERPLATE_NAMES = frozenset("""nav navigation navbar menu header masthead footer aside sidebar complementary
 contentinfo form search login signup subscribe newsletter dialog modal popup overlay notice cookie cookies consent gdpr
 alert banner ad ads advert adverts advertisement sponsor sponsored promo promotion share sharing social related
-recommended breadcrumb breadcrumbs pagination pager comment comments disqus reply replies respond widget toolbar
+recommended teaser teasers breadcrumb breadcrumbs pagination pager comment comments disqus reply replies respond widget toolbar
 copyright""".split())
+BOX_NAMES = frozenset("""area bar block body box container content first group inner item items last left link links list main
+outer panel right row section slot text thread title top unit wrap wrapper""".split())
+# Names that begin like this tell how an element is set out, not what it is.
+STATES = frozenset("with without has have no not is show hide".split())
+ADVERTS = frozenset("ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo promotion".split())
 CONTENT_NAMES = frozenset("article main post entry story".split())
 # How far the share of a sign among either label is pulled towards even, which bounds what it can say.  What publishers
 # call an element outweighs how it looks, since looks vary between sites.
@@ -60,7 +68,10 @@ LOOKS_SMOOTHING, NAMES_SMOOTHING = 0.1, 0.0005
 
 @dataclass
 class Node:
-    """A block element: its parent's place in the page's list of nodes, and what is known of its own text."""
+    """A block element: its parent's place in the page's list of nodes, and what is known of its own text.
+
+    boilerplate and named: whether it, or an element around it, is called a part beside an article or an article.
+    """
 
     tag: str
     parent: int
@@ -70,6 +81,19 @@ class Node:
     linked_words: int = 0
 
 
+def parts_named(attributes: str | None) -> set[str]:
+    """What the class, id and role of a tag say that it is."""
+    found = set()
+    for value in NAMES.findall(attributes) if attributes else ():
+        for name in "".join(value).split():
+            parts = [part for part in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if part]
+            if parts and parts[0] not in STATES:
+                while len(parts) > 1 and parts[-1] in BOX_NAMES:
+                    parts.pop()
+                found.add(parts[-1])
+    return found
+
+
 @dataclass
 class Page:
     nodes: list[Node] = field(default_factory=lambda: [Node("html", -1, False, False)])
@@ -84,6 +108,7 @@ def parse(source: str) -> Page:
     """
     page = Page()
     open_nodes, text, links = [0], [], 0
+    advert, nested = "", 0  # an inline advert's tag, and how many of these are open
 
     def flush() -> None:
         words = html.unescape("".join(text)).split()
@@ -94,17 +119,26 @@ def parse(source: str) -> Page:
 
     for token in TOKEN.finditer(source):
         if token["text"]:
+            if nested:
+                continue
             text.append(token["text"])
             if links:
                 page.nodes[open_nodes[-1]].linked_words += len(token["text"].split())
             continue
         tag = (token["tag"] or "").lower()
-        if tag == "a":
+        if nested and tag not in BLOCKS:
+            nested += (tag == advert) * (-1 if token["end"] else 1)
+            continue
+        if tag and tag not in BLOCKS and token["attributes"] and tag not in VOID and not ADVERTS.isdisjoint(
+                parts_named(token["attributes"])):
+            advert, nested = tag, 1
+        elif tag == "a":
             links = 0 if token["end"] else 1
         elif tag in ("br", "hr"):
             text.append(" ")
         elif tag in BLOCKS:
             flush()
+            nested = 0
             tags = [page.nodes[i].tag for i in open_nodes]
             if token["end"]:
                 if tag in tags[1:]:
@@ -119,18 +153,34 @@ def parse(source: str) -> Page:
                     del open_nodes[depth:]
                     break
             parent = page.nodes[open_nodes[-1]]
-            names = {tag}
-            if token["attributes"]:
-                for name in NAMES.findall(token["attributes"]):
-                    names.update(re.split(r"[^a-z]+", "".join(name).lower()))
-            page.nodes.append(Node(tag, open_nodes[-1],
-                                   parent.boilerplate or tag not in FRAME and not names.isdisjoint(BOILERPLATE_NAMES),
-                                   parent.named or not names.isdisjoint(CONTENT_NAMES)))
+            names = {tag} | parts_named(token["attributes"])
+            # An article within an article is a comment or the teaser of another one.
+            beside = "article" in tags if tag == "article" else tag not in FRAME and not names.isdisjoint(BOILERPLATE_NAMES)
+            page.nodes.append(Node(tag, open_nodes[-1], beside, parent.named or not names.isdisjoint(CONTENT_NAMES)))
             open_nodes.append(len(page.nodes) - 1)
     flush()
+    hand_down_names(page.nodes)
     return page
 
 
+def hand_down_names(nodes: list[Node]) -> None:
+    """Makes what lies in a part beside the article boilerplate too.
+
+    There are two exceptions.  An element with a headline and most of the page's text is the page, whatever it is
+    called.  And an article's own header holds its headline.
+    """
+    words, headlines = [node.words - node.linked_words for node in nodes], [int(node.tag == "h1") for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        words[nodes[i].parent] += words[i]
+        headlines[nodes[i].parent] += headlines[i]
+    for i, node in enumerate(nodes[1:], 1):
+        parent = nodes[node.parent]
+        if node.boilerplate and headlines[i] and 2 * words[i] > words[0] and node.tag != "article":
+            node.boilerplate = False
+        own_headline = node.tag == "h1" and parent.tag == "header" and parent.named and not nodes[parent.parent].boilerplate
+        node.boilerplate |= parent.boilerplate and not own_headline
+
+
 def signs(page: Page) -> list[tuple[str, ...]]:
     """What speaks for or against each element being content."""
     marked = any(node.named for node in page.nodes)
@@ -214,8 +264,12 @@ def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def fit(pages: DataFrame, most: int = TRAINING_PAGES) -> TreeModel:
-    """The model of up to ``most`` pages.  Only the counts of the few possible signs leave Spark."""
-    sample = pages.orderBy(F.xxhash64("page_id", "url"), "html").limit(most).select("html")
+    """The model of about ``most`` pages, or all if there are fewer.  Only the counts of the few possible signs leave Spark.
+
+    Each page's hash decides whether it is taken, so no page is moved.
+    """
+    share = min(1.0, most / max(1, pages.count()))
+    sample = pages.where(F.shiftright(F.xxhash64("page_id", "url"), 11) <= int((2 * share - 1) * 2**52)).select("html")
     counts = arrow_map(sample, counted, "sign string, label int, n bigint").groupBy("sign", "label").agg(
         F.sum("n").alias("n"))
     return TreeModel({(row["sign"], row["label"]): row["n"] for row in counts.collect()})

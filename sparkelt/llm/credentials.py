@@ -35,7 +35,8 @@ CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|(?:api|access|priva
                      re.IGNORECASE | re.ASCII)
 
 WORD = regex.compile(r"\p{L}+")
-WORD_CHARS = range(3, 17)
+# Parts of this many letters may be words.  Longer words are known where they stand alone in a run of letters.
+PART_CHARS = range(3, 17)
 # A word is known if this many different texts use it, and then takes at most 10 to this power guesses, as many as there
 # are words in a large dictionary.  So no single word turns into a secret as the corpus grows.
 LEAST_TEXTS = 3
@@ -76,7 +77,9 @@ def possible_words(value: str) -> set[str]:
     for form in {value.lower(), value.lower().translate(LOOKALIKES)}:
         for run in WORD.finditer(form):
             letters = run[0]
-            words.update(letters[i:i + n] for n in WORD_CHARS for i in range(len(letters) - n + 1))
+            words.update(letters[i:i + n] for n in PART_CHARS for i in range(len(letters) - n + 1))
+            if len(letters) >= PART_CHARS.stop:
+                words.add(letters)
     return words
 
 
@@ -104,8 +107,9 @@ def guess_cost(value: str, word_costs: dict[str, float]) -> float:
     for i, end in enumerate(walk_ends(lower)):
         if end - i >= 3:
             segments[i].append((end, math.log10(40 * (end - i))))
-    for i in range(n if word_costs else 0):
-        for size in WORD_CHARS:
+    sizes = sorted({len(word) for word in word_costs})
+    for i in range(n):
+        for size in sizes:
             if i + size > n:
                 break
             cost = min(word_costs.get(lower[i:i + size], math.inf), word_costs.get(plain[i:i + size], math.inf))
@@ -201,7 +205,7 @@ def guess_costs(docs: DataFrame, values: DataFrame, holders: DataFrame) -> DataF
     parts = stored(values.select("value", F.explode(words).alias("word")), "value-words")
     wanted = KeyFilter(parts.select(F.xxhash64("word")))
     counts = arrow_map(docs.select("text"), word_counts(wanted, KeyFilter(holders)), "word string, n bigint, text_key bigint")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.approx_count_distinct("text_key").alias("texts"))
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.count_distinct("text_key").alias("texts"))
     counts = stored(counts.where((F.col("texts") >= LEAST_TEXTS) | (F.col("word") == "")), "word-counts")
     total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 1
     known = parts.join(counts, "word").groupBy("value").agg(F.map_from_entries(F.collect_set(

@@ -10,6 +10,7 @@ wherever they occur.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from sparkelt.llm.common import (KeyFilter, arrow_map, documents, hex_digest, pr
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
 # Terms are looked for among this many words on either side of an entity.
 NEIGHBOURS = 8
-NEIGHBOUR_CHARS = 160
 # A term counts as evidence only in this many documents that are not copies of each other.
 LEAST_DOCUMENTS = 3
 # Odd multipliers, each of which puts hashes in another order.
@@ -76,24 +76,20 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def neighbours(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """The spans of the nearest whole words on both sides of an entity."""
-    low, high = max(0, start - NEIGHBOUR_CHARS), min(len(text), end + NEIGHBOUR_CHARS)
-    before = [m.span() for m in TERM.finditer(text, low, start)]
-    after = [m.span() for m in TERM.finditer(text, end, high)]
-    if before and low and before[0][0] == low:
-        del before[0]
-    if after and high < len(text) and after[-1][1] == high:
-        del after[-1]
-    return before[-NEIGHBOURS:] + after[:NEIGHBOURS]
+def overlaps(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    return any(a < end and start < b for a, _, b in spans)
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Each word near each entity of a text, with the entity."""
     found = []
+    terms = [m.span() for m in TERM.finditer(text)]
+    starts, ends = [a for a, _ in terms], [b for _, b in terms]
     for start, kind, end in spans:
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
         value = text[start:end].lower() if kind < 2 else re.sub("[^0-9]", "", text[start:end])
-        near = [s for s in neighbours(text, start, end) if not any(a < s[1] and s[0] < b for a, _, b in spans)]
+        near = terms[max(0, before - NEIGHBOURS):before] + terms[after:after + NEIGHBOURS]
+        near = [(a, b) for a, b in near if not overlaps(a, b, spans)]
         found += [{"entity": f"{KINDS[kind]}:{value}", "term": text[a:b].lower()} for a, b in near]
     return found
 
@@ -167,10 +163,12 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     disclosure is 1 if the term never occurs without the entity, and 0 if they are independent.
     """
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "key").alias("entity_documents"))
-    pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    together = near.join(pairs.drop("n"), ["entity", "term"]).select("entity", "term", "doc_id", "key", "origins").distinct()
+    # Written out first, so that Spark can split the join for a pair that stands in very many documents.
+    pairs = stored(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+                   .drop("n"), "frequent-pairs")
+    together = near.join(pairs, ["entity", "term"]).select("entity", "term", "doc_id", "key", "origins").distinct()
     # The middle count of the three orders: one may mislead, where an edit happens to come first in it.
-    unrelated = F.sort_array(F.array(*[F.approx_count_distinct(F.col("origins")[i]) for i in range(len(ORDERS))]))[1]
+    unrelated = F.sort_array(F.array(*[F.count_distinct(F.col("origins")[i]) for i in range(len(ORDERS))]))[1]
     together = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), unrelated.alias("unrelated"))
     together = together.where(F.col("unrelated") >= LEAST_DOCUMENTS).drop("unrelated")
     together = stored(together.join(entities, "entity"), "entity-terms")

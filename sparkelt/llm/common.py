@@ -119,27 +119,36 @@ def grown(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def own_columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, for selecting them from a join with a table that may use the same names."""
+    return [docs[f"`{name}`"] for name in docs.columns]
+
+
 def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` left-joined with ``found``, a stored table with one row for each value of its column ``__match``.
+    """``docs`` left-joined with ``found``, a stored table with one row for each value of its column ``key``.
 
     ``key`` is the 64-bit key of a row of ``docs``.  Only documents that may have a match are shuffled and joined; the
-    others are the second result, without the columns of ``found``.
+    others are the second result, without the columns of ``found``.  Both tables may have columns of the same name, so
+    pick columns of the first result by table, as in ``docs["text"]``.
     """
-    keys = KeyFilter(found.select("__match"))
+    keys = KeyFilter(found.select("key"))
 
     def matched(values: pa.Array) -> pa.Array:
         return pa.array(keys.may_contain(values.to_numpy()))
 
     matched.__annotations__ = {"values": pa.Array, "return": pa.Array}
     maybe = F.arrow_udf(matched, "boolean")(key)
-    return docs.where(maybe).join(grown(found), key == found["__match"], "left"), docs.where(~maybe)
+    return docs.where(maybe).join(grown(found), key == found["key"], "left"), docs.where(~maybe)
 
 
 def without_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``found``, a table with column doc_id; null counts as an id."""
-    found = stored(found.select(F.xxhash64("doc_id").alias("__match")).distinct(), "dropped-documents")
-    joined, others = with_matches(docs, F.xxhash64("doc_id"), found)
-    return joined.where("__match IS NULL").drop("__match").union(others)
+    found = stored(found.select(F.xxhash64("doc_id").alias("key"), "doc_id").distinct().groupBy("key").agg(
+        F.collect_list(F.struct("doc_id")).alias("ids")), "dropped-documents")
+    joined, others = with_matches(docs, F.xxhash64(docs["doc_id"]), found)
+    # Ids are compared too, since different ones may share a key.
+    dropped = F.exists(found["ids"], lambda one: one["doc_id"].eqNullSafe(docs["doc_id"]))
+    return joined.where(~F.coalesce(dropped, F.lit(False))).select(*own_columns(docs)).union(others)
 
 
 def hex_digest(column: Column) -> Column:

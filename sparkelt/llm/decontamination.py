@@ -8,6 +8,7 @@ value always standing for the same document value.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,9 @@ from sparkelt.sources.tables import read_table
 WINDOW_WORDS = 8
 # A window of mostly placeholders would match any table of numbers or names, so it must match word by word.
 LEAST_LITERALS = 5
+# Items shorter than a window must match word by word.  Below this length they would turn up in any prose, so there they
+# must be the whole text.
+LEAST_WORDS_INSIDE = 5
 # A document leaks an item if it holds this share of the item's words in one run.
 LEAST_SHARE = 0.5
 
@@ -88,9 +92,22 @@ def template_windows(slots: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray,
     return hashes if enough.all() else np.where(enough, hashes, window_hashes(plain, WINDOW_WORDS)), enough
 
 
-def windows_of(key: str, only: KeyFilter | None = None):
+def short_matches(plain: np.ndarray, sizes: Iterable[int], only: KeyFilter | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Where a text may hold a short item of one of these word counts: the count, the hashes and their positions."""
+    for size in sizes:
+        if size == len(plain) or LEAST_WORDS_INSIDE <= size < len(plain):
+            hashes = window_hashes(plain, size)
+            at = np.arange(len(hashes)) if only is None else np.nonzero(only.may_contain(hashes))[0]
+            yield size, hashes[at], at
+
+
+def windows_of(key: str, only: KeyFilter | None = None, short: Sequence[int] = range(1, WINDOW_WORDS)):
     """Maps (key, text) to template windows: the hash, which template it is from, its position, the text's word count and
-    the filled-in values."""
+    the filled-in values.
+
+    With ``only``, these are the windows that may be among its keys.  Sequences of as many words as ``short`` lists are
+    added with their negative word count in place of the template; without ``only``, just a whole text counts as one.
+    """
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, found, readings, positions, lengths, values = [], [], [], [], [], []
@@ -107,6 +124,14 @@ def windows_of(key: str, only: KeyFilter | None = None):
                 readings.append(np.full(len(at), reading))
                 positions.append(at)
                 lengths.append(np.full(len(at), len(slots)))
+            sizes = short if only else [n for n in short if n == len(plain)]
+            for size, hashes, at in short_matches(plain, sizes, only):
+                values += [[]] * len(at)
+                rows.append(np.full(len(at), row))
+                found.append(hashes)
+                readings.append(np.full(len(at), -size))
+                positions.append(at)
+                lengths.append(np.full(len(at), len(plain)))
         rows, found, readings, positions, lengths = (np.concatenate(x) if x else np.empty(0, np.int64)
                                                      for x in (rows, found, readings, positions, lengths))
         return pa.record_batch(
@@ -117,9 +142,10 @@ def windows_of(key: str, only: KeyFilter | None = None):
     return find
 
 
-def template_table(texts: DataFrame, key: str, only: KeyFilter | None = None) -> DataFrame:
+def template_table(texts: DataFrame, key: str, *limits) -> DataFrame:
+    """The rows of ``windows_of`` for a table, with the same ``limits``."""
     kind = texts.schema[key].dataType.simpleString()
-    return arrow_map(texts.select(key, "text"), windows_of(key, only),
+    return arrow_map(texts.select(key, "text"), windows_of(key, *limits),
                      f"{key} {kind}, window bigint, reading bigint, position bigint, length bigint, slots array<string>")
 
 
@@ -128,12 +154,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.  A document contains an
     item if it holds at least half of the item's words in one run of equal template windows, with placeholders filled
-    consistently.  share: the part of the item found; changed: how many of its values were replaced.  Items of fewer
-    than eight words can't be told from chance and never match; null texts count as empty.  Repeated rows give one
-    result.
+    consistently.  share: the part of the item found; changed: how many of its values were replaced.  Items of five to
+    seven words must match word by word, but for case and punctuation, and shorter ones must be the document's whole text.
+    Null texts count as empty, and items without words never match.  Repeated rows give one result, and empty tables none.
     """
     items = stored(template_table(prepared(benchmark), "item_id"), "benchmark-windows")
-    hits = stored(template_table(docs, "doc_id", KeyFilter(items.select("window"))), "document-windows")
+    short = [-row["reading"] for row in items.where("reading < 0").select("reading").distinct().collect()]
+    hits = stored(template_table(docs, "doc_id", KeyFilter(items.select("window")), short), "document-windows")
     met = hits.withColumnsRenamed({"position": "at", "slots": "values"}).drop("length").join(items, ["window", "reading"])
     runs = met.groupBy("doc_id", "item_id", "length", "reading", (F.col("at") - F.col("position")).alias("shift")).agg(
         (F.count_distinct("position") + WINDOW_WORDS - 1).alias("words"),

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.llm.common import KeyFilter, arrow_map, documents, prepared, stored, text_key, utf8, with_matches
+from sparkelt.llm.common import KeyFilter, arrow_map, documents, own_columns, prepared, stored, text_key, utf8, with_matches
 
 LEADING_TOKENS = 3
 # A template must recur in this many different texts ...
@@ -127,19 +127,21 @@ def templates(lines: DataFrame) -> DataFrame:
                                                    F.count(F.lit(1)).alias("lines")), "distinct-lines")
     placed = distinct.select("wording", "leaf", "lines", F.posexplode("tokens").alias("place", "token")).where(
         F.col("token") != FIELD.decode()).select("wording", "lines", "place", F.xxhash64("leaf", "place", "token").alias("token"))
-    fixed = placed.groupBy("token").agg(F.sum("lines").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("token")
+    # Written out first, so that Spark can split a join in which one token or wording has very many rows.
+    fixed = stored(placed.groupBy("token").agg(F.sum("lines").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("token"),
+                   "fixed-tokens")
     known = placed.join(fixed, "token").groupBy("wording").agg(F.collect_set("place").alias("places"))
     template = F.expr(f"transform(tokens, (t, i) -> if(array_contains(places, i), t, '{FIELD.decode()}'))")
     numbers = F.size(F.filter("tokens", lambda t: t == FIELD.decode()))
     long = F.size("places") >= F.greatest(F.lit(LEAST_TOKENS), LEAST_FIXED * F.size("tokens"))
     short = ((F.size("places") + numbers == F.size("tokens")) & (F.size("places") >= numbers)
              & F.exists("tokens", lambda t: t.rlike(r"\p{L}")))
-    return distinct.join(known, "wording").where(long | short).select(
-        "wording", F.xxhash64("leaf", template).alias("template"), (~long).alias("short"))
+    return stored(distinct.join(known, "wording").where(long | short).select(
+        "wording", F.xxhash64("leaf", template).alias("template"), (~long).alias("short")), "line-templates")
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
-    """(__match, __lines): the numbers of the lines of each text that follow a recurring template, by text_key."""
+    """(key, lines): the numbers of the lines of each text that follow a recurring template, by text_key."""
     common = arrow_map(docs.select("text"), key_counts, "key bigint, n bigint").groupBy("key").agg(
         F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS)
     common = stored(common.select("key"), "line-keys")
@@ -149,13 +151,14 @@ def boilerplate(docs: DataFrame) -> DataFrame:
     found = lines.join(templates(lines), "wording").select("text_key", "line", "relations", "template", "short")
     found = stored(found, "templated-lines")
     # The middle count of the three orders: one may mislead, where an edited line happens to come first in it.
-    unrelated = F.sort_array(F.array(*[F.approx_count_distinct(F.col("relations")[i]) for i in range(len(ORDERS))]))[1]
-    recurring = found.groupBy("template").agg(F.approx_count_distinct("text_key").alias("texts"),
+    unrelated = F.sort_array(F.array(*[F.count_distinct(F.col("relations")[i]) for i in range(len(ORDERS))]))[1]
+    recurring = found.groupBy("template").agg(F.count_distinct("text_key").alias("texts"),
                                               unrelated.alias("unrelated"), F.any_value("short").alias("short"))
     recurring = recurring.where((F.col("texts") >= LEAST_TEXTS) & (F.col("unrelated") >= LEAST_UNRELATED * F.col("texts"))
                                 & (F.col("unrelated") >= F.when(F.col("short"), LEAST_TEXTS_IF_SHORT).otherwise(LEAST_TEXTS)))
-    return found.join(recurring.select("template"), "template").groupBy(F.col("text_key").alias("__match")).agg(
-        F.collect_set("line").alias("__lines"))
+    recurring = stored(recurring.select("template"), "recurring-templates")
+    return found.join(recurring, "template").groupBy(F.col("text_key").alias("key")).agg(
+        F.collect_set("line").alias("lines"))
 
 
 def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -172,12 +175,13 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with the same rows and columns, and boilerplate lines taken out of ``text``.
 
     A line is dropped wherever its template recurs in at least LEAST_TEXTS different texts that are not copies of each
-    other, or LEAST_TEXTS_IF_SHORT for wordings of few words.  Rows with equal texts get equal results.  Null texts stay null, and a text of nothing but boilerplate
-    becomes empty; no row is removed.
+    other, or LEAST_TEXTS_IF_SHORT for wordings of few words.  Rows with equal texts get equal results.  Null texts stay
+    null, and a text of nothing but boilerplate becomes empty; no row is removed, and an empty table stays empty.
     """
-    joined, others = with_matches(docs, text_key(F.col("text")), stored(boilerplate(prepared(docs)), "boilerplate"))
-    text = F.arrow_udf(without_lines, "string")("text", "__lines")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]).union(others)
+    found = stored(boilerplate(prepared(docs)), "boilerplate")
+    joined, others = with_matches(docs, text_key(docs["text"]), found)
+    text = F.arrow_udf(without_lines, "string")(docs["text"], found["lines"]).alias("text")
+    return joined.select(*[text if name == "text" else column for name, column in zip(docs.columns, own_columns(docs))]).union(others)
 
 
 def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

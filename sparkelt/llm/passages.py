@@ -84,7 +84,7 @@ def document_key(text: Column) -> Column:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(__match, starts): the windows of each document that a document with a smaller doc_id has too, by document_key."""
+    """(key, starts): the windows of each document that a document with a smaller doc_id has too, by document_key."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     anchors = arrow_map(docs.select("text"), document_anchors, "anchor bigint").groupBy("anchor").count()
     shared = stored(anchors.where("count > 1").select("anchor"), "shared-anchors")
@@ -98,8 +98,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     # Written out, so that the join below reads plain shuffles, whose large partitions Spark can split.
     owners = stored(owners.where("n > 1 AND owner IS NOT NULL").select("window", "owner"), "window-owners")
     later = windows.join(grown(owners), "window").where("doc_id > owner OR doc_id IS NULL")
-    return later.groupBy(document_key(F.col("place")).alias("__match")).agg(
-        F.collect_set(F.expr("cast(place & 4294967295L AS int)")).alias("__starts"))
+    return later.groupBy(document_key(F.col("place")).alias("key")).agg(
+        F.collect_set(F.expr("cast(place & 4294967295L AS int)")).alias("starts"))
 
 
 def first_passages(docs: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def first_passages(docs: DataFrame) -> DataFrame:
     removed = stored(repeated_windows(docs), "repeated-windows")
     cut = F.arrow_udf(without_windows, "struct<n_words: bigint, n_removed: bigint, kept_text: string>")
     joined, others = with_matches(docs, document_key(text_key(F.col("text"))), removed)
-    joined = joined.select("doc_id", "text", "__starts").union(others.withColumn("__starts", F.lit(None)))
-    return joined.select("doc_id", cut("text", "__starts").alias("cut")).select("doc_id", "cut.*")
+    joined = joined.select("doc_id", "text", "starts").union(others.withColumn("starts", F.lit(None)))
+    return joined.select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
 
 
 def passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

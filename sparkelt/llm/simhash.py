@@ -101,8 +101,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = stored(prepared(docs).select("doc_id", fingerprint(docs["text"]).alias("f")), "fingerprints")
     distinct = stored(prints.groupBy("f").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = components(links(distinct.select("f"))).toDF("f", "component")
-    grouped = distinct.join(grown(groups), "f", "left").withColumn("component", F.coalesce("component", "f"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    grouped = stored(distinct.join(grown(groups), "f", "left").withColumn("component", F.coalesce("component", "f")),
+                     "grouped-fingerprints")
+    # Written out first, so that Spark can split the join for a component of very many fingerprints.
+    smallest = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "component-ids")
     owners = stored(grouped.join(grown(smallest), "component").select("f", "component_id"), "components")
     return prints.join(grown(owners), "f").select(
         "doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")

@@ -1,9 +1,13 @@
 """The text operators on small rows: results by brute force, and odd rows.  All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import unicodedata
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -14,7 +18,8 @@ from hypothesis import strategies as st
 from sparkelt.llm import (bpe, components, credentials, decontamination, disclosure, html_content, line_templates,
                           passages, quality, simhash, token_lengths)
 
-DOCS = "doc_id int, text string, extra string, n_words int, __match string"
+# The last columns have the names that joins inside the operators use.
+DOCS = "doc_id int, text string, key string, n_words int, lines string"
 # Null, empty, blank and very long texts, repeated rows and a null id, with extra columns whose names clash.
 ODD = [(1, None, None, 1, "x"), (2, "", "a", 2, "x"), (3, " \n\t ", "a", 3, None), (4, "word " * 30000, "a", 4, "x"),
        (5, "same text here", "b", 5, "x"), (5, "same text here", "b", 5, "x"), (None, "same text here", None, None, None),
@@ -37,15 +42,17 @@ PER_ROW = [passages.first_passages, quality.document_quality, simhash.near_dupli
 
 @pytest.mark.parametrize("operator", PER_ROW, ids=lambda f: f.__name__)
 def test_every_odd_row_gives_one_row(table, operator):
-    docs = table(ODD, DOCS).drop("__match")
+    docs = table(ODD, DOCS)
     key = lambda i: (i is None, i)
     assert sorted((r.doc_id for r in operator(docs).collect()), key=key) == sorted((r[0] for r in ODD), key=key)
     assert operator(docs.where("false")).count() == 0
 
 
 def test_filters_keep_rows_and_columns(table):
-    docs = table([r[:4] for r in ODD], "doc_id int, text string, extra string, n_words int")
+    docs = table(ODD, DOCS)
     benchmark = table([(1, None), (2, "short one"), (2, prose(1, 30))], "item_id int, text string")
+    assert decontamination.without_leaks(docs.where("false"), benchmark).count() == 0
+    assert decontamination.without_leaks(docs, benchmark.where("false")).count() == len(ODD)
     assert sorted(map(str, line_templates.without_boilerplate(docs).collect())) == sorted(map(str, docs.collect()))
     assert sorted(map(str, decontamination.without_leaks(docs, benchmark).collect())) == sorted(map(str, docs.collect()))
     kept = simhash.group_representatives(docs)
@@ -57,18 +64,28 @@ def test_filters_keep_rows_and_columns(table):
         assert stage(empty).count() == 0
 
 
+@cache
+def codecs(path):
+    return bpe.BytePairCodec.read(path), tokenizers.Tokenizer.from_file(path)
+
+
 # Code points without a character are left out: the two libraries know different versions of Unicode.
 @given(st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=60))
 @settings(max_examples=300, deadline=None)
 def test_encoding_equals_the_public_library(vocabulary_file, text):
-    codec, library = CODECS.setdefault(vocabulary_file, (bpe.BytePairCodec.read(vocabulary_file),
-                                                         tokenizers.Tokenizer.from_file(vocabulary_file)))
+    codec, library = codecs(vocabulary_file)
     ids = library.encode(text, add_special_tokens=False).ids
     assert codec.encode(text) == ids
     assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
-CODECS = {}
+def test_every_character_is_encoded_as_by_the_public_library(vocabulary_file):
+    # Newer characters than Python's own tables know are left out.
+    texts = [f"a{c}1{c}!{c}" for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cs", "Cn")]
+    texts += [f"a{c}1{c}!{c}" for c in "\u0558\u058b\u208f\U0003fc3f"]
+    codec, library = bpe.BytePairCodec.read(vocabulary_file), tokenizers.Tokenizer.from_file(vocabulary_file)
+    for text, wanted in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert codec.encode(text) == wanted.ids
 
 
 def test_length_totals_for_every_limit(table, vocabulary_file):
@@ -201,6 +218,24 @@ def test_names_that_open_sentences_and_texts_of_numbers_leak(table):
     assert got[4, 9] == 1
 
 
+def test_short_items_match_word_by_word(table):
+    seven, four = "What is the tallest mountain in Wales?", "Name any three primes."
+    docs = table([(1, f"{prose(1, 9)} {seven} {prose(2, 9)}"), (2, seven.replace("Wales", "Spain")), (3, four.lower()),
+                  (4, f"{prose(3, 9)} {four}"), (5, seven[:-1].upper())], "doc_id int, text string")
+    benchmark = table([(1, seven), (2, four), (3, "?"), (4, None)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): (r.share, r.changed) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert got == {(1, 1): (1, 0), (5, 1): (1, 0), (3, 2): (1, 0)}
+
+
+def test_short_lines_at_the_threshold_go(table):
+    short = [f"See {w} here" for w in VOCABULARY[:20]]
+    rows = [(i, "\n".join([f"{prose(i, 12)}", *short[:10 if i == 19 else 20], f"{prose(900 + i, 12)}"])) for i in range(20)]
+    got = line_templates.without_boilerplate(table(rows, "doc_id int, text string")).collect()
+    for r in got:
+        lines = rows[r.doc_id][1].split("\n")
+        assert r.text.split("\n") == [lines[0], *([] if r.doc_id == 19 else short[10:]), lines[-1]]
+
+
 def test_quality_separates_junk_without_labels(table):
     rows = [(i, prose(i, 90)) for i in range(150)]
     junk = [" ".join(f"{w}###" for w in prose(i, 90).split()) for i in range(12)]
@@ -280,6 +315,12 @@ def test_secrets_need_a_costly_value(table):
     assert found == {("guess", "kX#9!vQz@77pL"), ("assign", "token = abcdefgh12"), ("hex", "0a" * 16)}
 
 
+def test_a_long_ordinary_word_is_no_secret(table):
+    word = "counterrevolutionary"
+    rows = [(i, f"{prose(i, 20)} {word}") for i in range(3)] + [(9, f"the password is {word}")]
+    assert not any(r.spans for r in credentials.secrets(table(rows, "doc_id int, text string")).collect())
+
+
 def test_a_secret_is_no_word_of_the_corpus(table):
     secret = "kqzvwjxhtbnmrp"  # an invented credential
     rows = [(i, f"{prose(i, 20)} my password is {secret}") for i in range(6)] + [(6, f"password is banana, not {secret}")]
@@ -319,6 +360,43 @@ def test_main_text_of_marked_and_unmarked_pages(table):
     assert got[103].text == f"Another title of it {SENTENCE} {SENTENCE}"
 
 
+@pytest.fixture(scope="module")
+def page_model():
+    return html_content.TreeModel(sum((html_content.label_counts(marked_page(i)) for i in range(30)), Counter()))
+
+
+@pytest.mark.parametrize("layout", [
+    "<div class='layout with-sidebar'><nav><a href=x>Home</a></nav>{}</div>", "<div class='post share-enabled'>{}</div>",
+    "<form id=page-form><div class=menu><a href=x>Home</a></div>{}</form>", "<div id='sidebar'><h4>Read this too</h4></div>{}",
+    "<article>{}<article class=card><h3>Another story</h3><p>It starts like this and goes on for many more words there."
+    "</article></article>", "<main>{}<div class=teaser><p>Another story that starts like this and goes on.</div></main>",
+    "<div class='site-header'><p>News for all of you</div><div>{}</div><div class='comment-list'><p>I agree with it all.</div>"])
+def test_layouts(page_model, layout):
+    article = (f"<h1>A title</h1><p>{SENTENCE}</p><section class='search-engines'><p>{SENTENCE}</p></section>"
+               f"<p>{SENTENCE} <span class='ad'>Buy <span>this</span> now</span>Really.</p><div id='social-history'><p>{SENTENCE}</div>")
+    assert page_model.main_text(layout.format(article)) == f"A title {SENTENCE} {SENTENCE} {SENTENCE} Really. {SENTENCE}"
+
+
+def test_an_articles_own_header_keeps_its_headline(page_model):
+    page = f"<header><h1>The Paper</h1></header><article><header><h1>A title</h1><p>By us</p></header><p>{SENTENCE}</p></article>"
+    assert page_model.main_text(page) == f"A title {SENTENCE}"
+
+
+def test_marginals_equal_enumeration(page_model):
+    draw = random.Random(5)
+    for _ in range(40):
+        parents = [-1, *(draw.randrange(i) for i in range(1, 8))]
+        nodes = [html_content.Node(draw.choice(["p", "div", "ul", "h2"]), parent, draw.random() < 0.2, draw.random() < 0.4,
+                                   draw.choice([0, 3, 9, 40]), draw.choice([0, 9])) for parent in parents]
+        page, weights = html_content.Page(nodes), np.zeros((len(nodes), 2))
+        own = [page_model.prior * np.prod([page_model.odds.get(s, 1.0) for s in known]) for known in html_content.signs(page)]
+        for labels in itertools.product((0, 1), repeat=len(nodes)):
+            weight = np.prod([odds for odds, label in zip(own, labels) if label])
+            weight *= np.prod([page_model.edges[labels[parent]][label] for parent, label in zip(parents[1:], labels[1:])])
+            weights[range(len(nodes)), labels] += weight
+        assert page_model.marginals(page) == pytest.approx(weights[:, 1] / weights[:, 0], rel=1e-6)
+
+
 @pytest.mark.parametrize("icon", ["<svg/>", "<svg class='a>b' hidden />", '<SVG width="9"/>', "<math alttext=x />",
                                   "<svg width=9/><path d=x></svg>", "<svg><path d=x /></svg>"])
 def test_an_icon_hides_nothing_after_it(icon):

@@ -14,8 +14,8 @@ import os
 import re
 import sys
 import unicodedata
-from functools import cache, lru_cache
-from itertools import chain
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,9 @@ from sparkelt.llm.common import documents, hex_digest, prepared
 # Unicode white space.  str.split() also cuts at the four separators 1C to 1F, which tokenizers keep as symbols.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# Words up to this length, and their pieces, are remembered by each worker, so that a frequent one is merged once.
+# Each worker remembers the ids of so many words and pieces up to this length, so that a frequent one is merged once.
 REMEMBERED_CHARS = 48
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 3 << 18
 
 
 @cache
@@ -52,6 +52,11 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def normalised(word: str) -> str:
+    """A word as it is encoded.  Letters are lowered one by one, so a final capital sigma gets no special form."""
+    return word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+
+
 class BytePairCodec:
     """Encodes and decodes one text with the merges of a tokenizer file."""
 
@@ -74,8 +79,7 @@ class BytePairCodec:
                                  .replace(r"\p{N}", characters("N")))
         self.inner = [self.vocabulary.get(symbol) for symbol in byte_symbols()]
         self.final = [self.vocabulary.get(symbol + self.suffix) for symbol in byte_symbols()]
-        self.remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
-        self.remembered_piece = lru_cache(REMEMBERED_WORDS)(self._encode_piece)
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def __reduce__(self):
         return received, (self.settings,)
@@ -112,27 +116,40 @@ class BytePairCodec:
                 heapq.heappush(queue, rank * end + leader)
         return [s for s in symbols if s != gone]
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         symbols = [self.inner[b] for b in data[:-1]]
         symbols.append(self.final[data[-1]])
-        return self.merge([s for s in symbols if s is not None] if None in symbols else symbols)
+        return tuple(self.merge([s for s in symbols if s is not None] if None in symbols else symbols))
+
+    def _remember(self, word: str, ids: tuple[int, ...]) -> None:
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self.known) >= REMEMBERED_WORDS:
+                for old in list(islice(self.known, REMEMBERED_WORDS // 2)):
+                    del self.known[old]
+            self.known[word] = ids
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of a run of characters without white space."""
-        # Letters are lowered one by one, so a final capital sigma gets no special form.
-        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        encode = self.remembered_piece if len(word) <= REMEMBERED_CHARS else self._encode_piece
-        return tuple(chain.from_iterable(map(encode, self.pieces.findall(word))))
+        pieces, ids = self.pieces.findall(normalised(word)), []
+        for piece in pieces:
+            found = self.known.get(piece)
+            if found is None:
+                found = self._encode_piece(piece)
+                # Words and pieces share one memory, which a piece may enter only if it is the same as a word.
+                if piece.isascii() or normalised(piece) == piece:
+                    self._remember(piece, found)
+            ids.append(found)
+        found = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
+        if pieces != [word]:
+            self._remember(word, found)
+        return found
 
     def _words(self, text: str) -> list[str]:
         if SEPARATORS.search(text):
             return re.split(f"[{WHITE_SPACE}]+", text)
         return text.split()
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        return self.remembered(word) if len(word) <= REMEMBERED_CHARS else self._encode_word(word)
-
     def encode(self, text: str) -> list[int]:
         """The ids of a text.  Special tokens written out in the text become their own id."""
         parts = self.special.split(text) if self.special and "<|" in text else [text]
@@ -141,7 +158,12 @@ class BytePairCodec:
             if part in self.specials:
                 ids.append(self.specials[part])
             else:
-                ids.extend(chain.from_iterable(map(self.encode_word, self._words(part))))
+                words = self._words(part)
+                found = list(map(self.known.get, words))
+                ids.extend(chain.from_iterable(
+                    [self.known.get(word) or self.encode_word(word) if of_word is None else of_word
+                     for word, of_word in zip(words, found)]
+                    if None in found else found))
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -42,10 +42,12 @@ NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.uint64(1), np.uint64(2), np.uint64(3)
 ENDS_SENTENCE, IS_NUMBER, IS_UNIT, IS_CAPITALISED = 1, 2, 4, 8
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 17)
 def word_code(word: bytes) -> int:
     """The hash of a word without case and outer punctuation, with its flags in the lowest four bits; 0 if nothing is
     left of it."""
+    if word.islower() and word.isalpha():  # most words: only ASCII letters, and lower-case
+        return xxhash.xxh3_64_intdigest(word) & ~15 | IS_UNIT * (word.decode() in UNITS)
     text = word.decode()
     core = text if text.isalpha() else text.strip(EDGES)
     if not core:
@@ -75,8 +77,10 @@ def template(text: bytes) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
     after_number = np.zeros(len(codes), bool)
     after_number[1:] = codes[:-1] & np.uint64(IS_NUMBER) > 0
     capitalised, plain = codes & np.uint64(IS_CAPITALISED) > 0, codes & ~np.uint64(15)
-    slots = np.select([codes & np.uint64(IS_NUMBER) > 0, (codes & np.uint64(IS_UNIT) > 0) & after_number,
-                       capitalised & ~start], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], plain)
+    slots = plain.copy()
+    slots[capitalised & ~start] = NAME_SLOT
+    slots[(codes & np.uint64(IS_UNIT) > 0) & after_number] = UNIT_SLOT
+    slots[codes & np.uint64(IS_NUMBER) > 0] = NUMBER_SLOT
     openers = capitalised & start & (slots > NAME_SLOT)
     readings = [slots, np.where(openers, NAME_SLOT, slots)] if openers.any() else [slots]
     return readings, plain, words if len(solid) == len(words) else [words[i] for i in solid]

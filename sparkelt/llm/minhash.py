@@ -4,7 +4,8 @@ One hash of each shingle serves a whole signature: the range of hashes is cut in
 and an empty bin borrows from a bin that a fixed random walk over the bins finds filled.  Similar sets then agree in most
 bins.  The signature is cut into bands, and documents that share a band meet in a bucket.  In a bucket, all are compared
 with one centre instead of with each other, on their full sets.  Buckets whose documents are not all connected by then go
-another round with more centres.
+another round with more centres, until all that are still apart have been compared.  Most of these are nearly, but not
+quite, similar enough: a small sketch of each set proves that, so that their full sets need not be brought together.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ WALKS = np.random.default_rng(20).integers(0, BINS, (4096, BINS))
 
 # High and low are the two halves of a digest of the whole set.
 PRINT = "struct<n_shingles: bigint, high: bigint, low: bigint, bands: array<bigint>>"
-SET = "struct<shingles: array<bigint>, high: bigint, low: bigint>"
+SET = "struct<shingles: array<bigint>, sketch: array<bigint>, high: bigint, low: bigint>"
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -68,6 +69,17 @@ def band_keys(hashes: np.ndarray) -> np.ndarray | None:
     return window_hashes(numbered.ravel(), BAND_BINS + 1)[::BAND_BINS + 1].view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of at least as many bins as there are hashes: whether the bin holds an odd number of them.
+
+    Two sketches differ in no more bits than their sets differ in hashes.  The number of 64-bit words is a power of two, and
+    a sketch is halved by combining its halves with XOR.
+    """
+    words = 1 << (max(len(hashes) - 1, 0) // 64).bit_length()
+    counts = np.bincount((hashes & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view("<i8")
+
+
 def digests(sets: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
     halves = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in sets]).reshape(-1, 2)
     return pa.array(halves[:, 0]), pa.array(halves[:, 1])
@@ -83,7 +95,8 @@ def prints_of(texts: pa.Array) -> pa.Array:
 def sets_of(texts: pa.Array) -> pa.Array:
     sets = [shingle_set(text) for text in utf8(texts)]
     shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-    return pa.StructArray.from_arrays([shingles, *digests(sets)], ["shingles", "high", "low"])
+    sketches = pa.array(map(sketch, sets), pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([shingles, sketches, *digests(sets)], ["shingles", "sketch", "high", "low"])
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -94,8 +107,26 @@ def similar(a: Column, b: Column) -> Column:
         100 * shared >= LEAST_PERCENT * (F.size(a) + F.size(b) - shared))
 
 
+def maybe_similar(a: str, b: str) -> Column:
+    """False only for sets that surely are not similar enough, by the columns ``n_`` and ``sketch_`` of each."""
+    def halved(x: str) -> str:
+        half = f"int(size(sketch_{x}) / 2)"
+        return f"zip_with(slice(sketch_{x}, 1, {half}), slice(sketch_{x}, {half} + 1, {half}), (x, y) -> x ^ y)"
+
+    def differing(x: str, y: str) -> str:
+        return f"aggregate(zip_with({x}, {y}, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+
+    # Sets of similar size have sketches of the same size, or of twice the size.
+    bits = (f"CASE WHEN size(sketch_{a}) = size(sketch_{b}) THEN {differing(f'sketch_{a}', f'sketch_{b}')} "
+            f"WHEN size(sketch_{a}) > size(sketch_{b}) THEN {differing(halved(a), f'sketch_{b}')} "
+            f"ELSE {differing(f'sketch_{a}', halved(b))} END")
+    return F.expr(f"100 * least(n_{a}, n_{b}) >= {LEAST_PERCENT} * greatest(n_{a}, n_{b}) AND "
+                  f"{100 + LEAST_PERCENT} * ({bits}) <= {100 - LEAST_PERCENT} * (n_{a} + n_{b})")
+
+
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar."""
+    sets = sets.select("node", "shingles")
     both = pairs.join(grown(sets.toDF("a", "of_a")), "a").join(grown(sets.toDF("b", "of_b")), "b")
     return stored(both.where(similar(F.col("of_a"), F.col("of_b"))).select("a", "b"), "similar-sets")
 
@@ -103,29 +134,30 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def connected(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the nodes that similar pairs within buckets connect.
 
-    ``buckets`` (bucket, node) and ``sets`` (node, shingles) are stored tables.  A bucket has one centre in the first round,
-    then four, and so on; if it has no more nodes than that, all are centres.  Centres are compared with the nodes of the
-    bucket that are not connected with them yet, and then leave it.  Only buckets whose other nodes are still apart go on.
-    After the first two rounds, a round that connects nothing is the last: more centres than ever have then found no link.
+    ``buckets`` (bucket, node) and ``sets`` (node, shingles, sketch) are stored tables.  A bucket has one centre in the first
+    round, then 4, 64, 4096 and so on; if it has no more nodes than that, all are centres.  Centres are compared with the
+    nodes of the bucket that are not connected with them yet, and then leave it.  Buckets whose other nodes are still apart go
+    on, so in the end any two nodes of a bucket are connected or have been compared.
     """
+    sketches = sets.select("node", F.size("shingles").cast("bigint").alias("n"), "sketch")
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     groups = sets.select("node", F.col("node").alias("component")).limit(0)
     for turn in count():
-        stars = 4 ** turn
-        sizes = stored(buckets.groupBy("bucket").agg(F.count("node").alias("n"), F.min("node").alias("first")), "bucket-sizes")
+        stars = 4 ** (turn * (turn + 1) // 2)
+        sizes = stored(buckets.groupBy("bucket").agg(F.count("node").alias("nodes"), F.min("node").alias("first")), "bucket-sizes")
         # Hashes choose the centres, so that the same nodes serve in many buckets.
-        also = F.expr(f"xxhash64(node) & (shiftleft(1L, int(greatest(0, ceil(log2(n / {stars}))))) - 1) = 0")
+        also = F.expr(f"xxhash64(node) & (shiftleft(1L, int(greatest(0, ceil(log2(nodes / {stars}))))) - 1) = 0")
         members = stored(with_groups(buckets, groups).join(grown(sizes), "bucket").select(
             "bucket", "node", "component", ((F.col("node") == F.col("first")) | (also if turn else F.lit(False))).alias("centre")),
             "bucket-centres")
-        centres = members.where("centre").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-        met = centres.join(grown(members.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"))), "bucket")
-        found = compared(met.where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
+        sketched = members.join(grown(sketches), "node")
+        centres, others = (side.select("bucket", F.col("node").alias(x), F.col("component").alias(f"of_{x}"), F.col("n").alias(f"n_{x}"),
+                                       F.col("sketch").alias(f"sketch_{x}")) for x, side in (("a", sketched.where("centre")), ("b", sketched)))
+        met = centres.join(grown(others), "bucket").where((F.col("of_a") != F.col("of_b")) & maybe_similar("a", "b"))
+        found = compared(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
         if not found.isEmpty():
             links = links.union(found)
             groups = stored(components(links).toDF("node", "component"), "components")
-        elif turn > 1:
-            return groups
         rest = members.where("NOT centre").select("bucket", "node")
         apart = with_groups(rest, groups).groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
         apart = stored(apart.where("a <> b").select("bucket"), "open-buckets")
@@ -162,7 +194,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts, _ = with_matches(docs.select("doc_id", "text"), key, wanted)
     sets = texts.where("node IS NOT NULL").select(
         "node", "node_high", "node_low", F.arrow_udf(sets_of, SET)("text").alias("set")).select("*", "set.*")
-    sets = stored(sets.where("high = node_high AND low = node_low").select("node", "shingles").dropDuplicates(["node"]), "sets")
+    sets = stored(sets.where("high = node_high AND low = node_low").select("node", "shingles", "sketch").dropDuplicates(["node"]), "sets")
     grouped = with_groups(nodes.select("high", "low", "first", "node"), connected(buckets, sets))
     smallest = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "smallest-documents")
     owners = stored(grouped.join(grown(smallest), "component").select("high", "low", "component_id"), "set-components")

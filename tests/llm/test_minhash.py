@@ -82,6 +82,31 @@ def test_crowded_buckets_lose_no_link(table):
     assert found(table, rows) == brute_force(rows)
 
 
+def test_a_single_link_in_a_large_bucket(spark):
+    # Made-up sets that all meet in one bucket, where only the last two are similar.
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2 ** 64, 100, np.uint64, endpoint=False)) for _ in range(300)]
+    sets.append(np.unique(np.concatenate([sets[-1][4:], sets[0][:3]])))
+    rows = [(i, s.view(np.int64).tolist(), minhash.sketch(s).tolist()) for i, s in enumerate(sets)]
+    nodes = spark.createDataFrame(rows, "node bigint, shingles array<bigint>, sketch array<bigint>")
+    groups = minhash.connected(nodes.selectExpr("1L AS bucket", "node"), nodes)
+    assert sorted(map(tuple, groups.collect())) == [(299, 299), (300, 299)]
+
+
+@pytest.mark.parametrize("size", [7, 60, 64, 65, 130, 3000])
+def test_sketches_rule_out_no_similar_sets(spark, size):
+    rng, pairs = np.random.default_rng(size), []
+    for changed in range(0, size // 3, max(size // 60, 1)):
+        a = np.unique(rng.integers(0, 2 ** 64, size, np.uint64, endpoint=False))
+        for b in (a[changed:], np.concatenate([a[changed:], rng.integers(0, 2 ** 64, changed, np.uint64, endpoint=False)])):
+            b = np.unique(b)
+            similar = 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))
+            pairs.append((len(a), minhash.sketch(a).tolist(), len(b), minhash.sketch(b).tolist(), similar))
+    rows = spark.createDataFrame(pairs, "n_a bigint, sketch_a array<bigint>, n_b bigint, sketch_b array<bigint>, similar boolean")
+    kept = rows.select("similar", minhash.maybe_similar("a", "b").alias("maybe")).collect()
+    assert all(r.maybe for r in kept if r.similar) and not all(r.maybe for r in kept)
+
+
 def test_no_documents(table):
     assert found(table, []) == [] and found(table, [(1, None)]) == [(1, 0, 1, True)]
 

@@ -60,7 +60,7 @@ def bronze_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the staged days into the change log while two readers follow it, one daily, one that misses two runs each time."""
     job = Job(spark, tables_dir)
     feed, before, reads = ChangeFeed(job.warehouse), None, []
-    days = list(bronze_by_day(spark, {spec.entity: job.table(spec.stage_table) for spec in FEED_TABLES}))
+    days = list(bronze_by_day(job, {spec.entity: job.table(spec.stage_table) for spec in FEED_TABLES}))
     for number, (day, bronze) in enumerate(days):
         if before is not None:
             tag = f"{dt.datetime.combine(day, dt.time(13)):%Y%m%dT%H%M%SZ}"

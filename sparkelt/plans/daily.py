@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkelt.functions.timefns import load_date, retention_cutoff
+from sparkelt.functions.timefns import retention_cutoff
 from sparkelt.operators.snapshot import dedupe_latest, purge_orphans
 from sparkelt.plans.bronze import bronze_table, sales_bronze
 from sparkelt.plans.common import NEXT_RUN_UTC, Job, RunInterrupted
@@ -115,28 +115,35 @@ def _empty(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def bronze_by_day(spark: SparkSession, staging: dict[str, DataFrame]) -> Iterator[tuple[dt.date, dict[str, DataFrame]]]:
+def bronze_by_day(job: Job, staging: dict[str, DataFrame], hour_utc: int = 13) -> Iterator[tuple[dt.date, dict[str, DataFrame]]]:
     """Each load day in order, with the bronze tables as they stood after it.
 
     A day's bronze is that day's de-duplicated load of each table, sales of
     unknown customers left out.  A table without a load that day keeps its
     previous bronze, which is then the same object as the day before.
+
+    Staging is stored by load day first, and each day's bronze is written once,
+    so the work of a day grows with that day's rows and not with all of staging.
     """
-    dates = {}
-    for spec in (*DIMENSIONS, SALES):
-        days = staging[spec.entity].where(F.col("loaded_at").isNotNull()).select(
-            load_date(F.col("loaded_at")).alias("d")).distinct()
-        dates[spec.entity] = {r.d for r in days.collect()}
+    specs = (*DIMENSIONS, SALES)
+    loads = run_steps({spec.entity: (lambda spec=spec: job.by_day(spec, staging[spec.entity])) for spec in specs})
+    dates = {entity: stored.dates() for entity, stored in loads.items()}
     bronze: dict[str, DataFrame] = {}
     for day in sorted(set().union(*dates.values())):
-        bronze = dict(bronze)
-        for spec in (*DIMENSIONS, SALES):
-            if day in dates[spec.entity] or spec.entity not in bronze:
-                rows = staging[spec.entity].where(load_date(F.col("loaded_at")) == F.lit(day))
-                bronze[spec.entity] = dedupe_latest(rows, spec.names)
-                if spec is SALES:
-                    # Only when they arrive: sales kept from an earlier day stay as they are.
-                    bronze[spec.entity] = purge_orphans(bronze[spec.entity], bronze[CUSTOMERS.entity], "customer_id")
+        day_job = Job(job.spark, job.tables_dir, dt.datetime.combine(day, dt.time(hour_utc)), warehouse=job.warehouse)
+
+        def refresh(spec):
+            loaded = day in dates[spec.entity]
+            rows = dedupe_latest(loads[spec.entity].read_day(day) if loaded else staging[spec.entity].limit(0), spec.names)
+            if spec is SALES:
+                # Only when they arrive: sales kept from an earlier day stay as they are.
+                rows = purge_orphans(rows, bronze[CUSTOMERS.entity], "customer_id")
+            return day_job.write(rows, "replayed_bronze", spec.bronze_table)
+
+        due = [spec for spec in specs if day in dates[spec.entity] or spec.entity not in bronze]
+        bronze = bronze | run_steps({spec.entity: (lambda spec=spec: refresh(spec)) for spec in due if spec is not SALES})
+        if SALES in due:
+            bronze = bronze | {SALES.entity: refresh(SALES)}
         yield day, bronze
 
 
@@ -151,7 +158,7 @@ def replay_silver(spark: SparkSession, staging: dict[str, DataFrame], silver_sch
     the one before.
     """
     silver = {spec.entity: _empty(spark, silver_schemas[spec.entity]) for spec in SILVER_SPECS}
-    for day, bronze in bronze_by_day(spark, staging):
+    for day, bronze in bronze_by_day(job, staging, hour_utc):
         day_job = Job(spark, job.tables_dir, dt.datetime.combine(day, dt.time(hour_utc)), warehouse=job.warehouse)
         written = refresh_silver(day_job, bronze, silver, day_job.clock.local, layer="replay",
                                  quarantine=False)

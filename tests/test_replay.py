@@ -7,6 +7,7 @@ import pytest
 from sparkelt.functions.timefns import OPEN_END, local_wall_clock
 from sparkelt.plans import change_feed, daily
 from sparkelt.plans.change_feed import FEED_COLUMNS, FEED_TABLES
+from sparkelt.plans.common import Job
 
 
 def bronze_days(spark, tables_dir):
@@ -67,3 +68,9 @@ def test_replayed_customers_equal_a_plain_replay(spark, small_dir):
     rows = daily.replay_silver_from_staging(spark, small_dir).collect()
     got = {(r.customer_id, r.date_of_birth): (r.customer_name, r.start_time, r.end_time, r.current_flag_status) for r in rows}
     assert len(got) == len(rows) and got == versions
+
+
+def test_each_days_bronze_is_computed_once(spark, small_dir):
+    job = Job(spark, small_dir)
+    for _, bronze in daily.bronze_by_day(job, {spec.entity: job.table(spec.stage_table) for spec in FEED_TABLES}):
+        assert all("/replayed_bronze/" in file for table in bronze.values() for file in table.inputFiles())

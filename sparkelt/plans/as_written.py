@@ -33,6 +33,7 @@ from sparkelt.operators.changes import DELETE, INSERT, diff_multisets
 from sparkelt.operators.scd import FALSE, TRUE, assign_surrogate_keys, max_key
 from sparkelt.operators.snapshot import dedupe_latest, keep_unless, latest_batch, max_load_date, new_rows, purge_stale
 from sparkelt.plans.common import Job
+from sparkelt.sources.staging import StagingTable
 from sparkelt.tables import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, SALES_LOOKUPS, SALES_SCD_COLUMNS, TableSpec
 
 
@@ -93,15 +94,22 @@ def literal_sales_delete(bronze: DataFrame, stage: DataFrame, customers: DataFra
 
 def replay_bronze_literally(spark: SparkSession, job: Job, customer_stage: DataFrame, sales_stage: DataFrame
                             ) -> DataFrame:
-    """Bronze of customers and sales after the literal procedure ran once per load day."""
-    days = sorted({r[0] for r in customer_stage.select(load_date(F.col("loaded_at"))).unionByName(
-        sales_stage.select(load_date(F.col("loaded_at")))).distinct().collect() if r[0] is not None})
+    """Bronze of customers and sales after the literal procedure ran once per load day.
+
+    The procedure looks only at staging's latest load day, so staging is stored by load day and each run opens one day.
+    """
+    def latest(loads: StagingTable, given: DataFrame, day: dt.date) -> DataFrame:
+        loaded = [d for d in dates[loads.spec.entity] if d <= day]
+        return loads.read_day(max(loaded)) if loaded else given.limit(0)
+
+    customer_loads, sales_loads = job.by_day(CUSTOMERS, customer_stage), job.by_day(SALES, sales_stage)
+    dates = {loads.spec.entity: loads.dates() for loads in (customer_loads, sales_loads)}
+    days = sorted(set().union(*dates.values()))
     customers = spark.createDataFrame([], customer_stage.select(*CUSTOMERS.names, "loaded_at").schema)
     sales = spark.createDataFrame([], sales_stage.select(*SALES.names, "loaded_at").schema)
     for day in days:
         day_job = Job(spark, job.tables_dir, dt.datetime.combine(day, dt.time(14)), warehouse=job.warehouse)
-        c_stage = customer_stage.where(load_date(F.col("loaded_at")) <= F.lit(day))
-        s_stage = sales_stage.where(load_date(F.col("loaded_at")) <= F.lit(day))
+        c_stage, s_stage = latest(customer_loads, customer_stage, day), latest(sales_loads, sales_stage, day)
         customers = literal_bronze_insert(c_stage, customers, CUSTOMERS.names, self_compare_time=False)
         customers = purge_stale(customers, c_stage)
         customers = day_job.write(customers, "bronze_as_written", CUSTOMERS.bronze_table)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from sparkelt.functions.timefns import OPEN_END, local_wall_clock
-from sparkelt.plans import change_feed, daily
+from sparkelt.plans import as_written, change_feed, daily
 from sparkelt.plans.change_feed import FEED_COLUMNS, FEED_TABLES
 from sparkelt.plans.common import Job
 
@@ -74,3 +74,11 @@ def test_each_days_bronze_is_computed_once(spark, small_dir):
     job = Job(spark, small_dir)
     for _, bronze in daily.bronze_by_day(job, {spec.entity: job.table(spec.stage_table) for spec in FEED_TABLES}):
         assert all("/replayed_bronze/" in file for table in bronze.values() for file in table.inputFiles())
+
+
+def test_literal_replay_opens_one_load_day_at_a_time(spark, small_dir, monkeypatch):
+    opened, insert = [], as_written.literal_bronze_insert
+    monkeypatch.setattr(as_written, "literal_bronze_insert", lambda stage, *args, **options: opened.append(
+        {file.split("load_day=")[-1].split("/")[0] for file in stage.inputFiles()}) or insert(stage, *args, **options))
+    as_written.replay_bronze_as_written(spark, small_dir)
+    assert len(opened) > 2 and all(len(days) == 1 for days in opened) and len(set.union(*opened)) > 1

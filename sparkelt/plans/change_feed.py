@@ -31,14 +31,15 @@ class ChangeFeed:
 
     def append(self, before: dict[str, DataFrame], after: dict[str, DataFrame], run_tag: str) -> None:
         """Log how the bronze tables of ``after`` differ from ``before``, row by row, load times aside."""
-        def rows(bronze: DataFrame, spec, sign: int) -> DataFrame:
-            return bronze.select(F.lit(f"{spec.entity}_bronze").alias("table_name"), *[
-                F.col(c) if c in spec.names else F.lit(None).cast(t).alias(c) for c, t in FEED_COLUMNS.items()],
-                F.lit(sign).alias("change"))
+        def changes(spec) -> DataFrame:
+            # Netted by the table's own columns: those of other tables would only widen the rows that are shuffled.
+            signed = before[spec.entity].select(*spec.names, F.lit(-1).alias("change")).unionByName(
+                after[spec.entity].select(*spec.names, F.lit(1).alias("change")))
+            return self._netted(signed, spec.names).select(F.lit(f"{spec.entity}_bronze").alias("table_name"), *[
+                F.col(c) if c in spec.names else F.lit(None).cast(t).alias(c) for c, t in FEED_COLUMNS.items()], "change")
 
-        signed = [rows(side[spec.entity], spec, sign) for spec in FEED_TABLES for side, sign in ((before, -1), (after, 1))
-                  if before[spec.entity] is not after[spec.entity]]
-        self.warehouse.write(self._netted(reduce(lambda a, b: a.unionByName(b), signed)), "change_log", "bronze", run_tag)
+        changed = [changes(spec) for spec in FEED_TABLES if before[spec.entity] is not after[spec.entity]]
+        self.warehouse.write(reduce(lambda a, b: a.unionByName(b), changed), "change_log", "bronze", run_tag)
 
     def read(self, reader: str, run_tag: str) -> DataFrame:
         """The net changes that ``reader`` has not seen, up to the run of ``run_tag``; this becomes its position."""
@@ -49,11 +50,13 @@ class ChangeFeed:
             log = log.unionByName(self.warehouse.read("change_log", "bronze", tag))
         if log is None:
             raise ValueError(f"no run up to {run_tag} is in the change log that {reader} has not read")
-        return self.warehouse.write(self._netted(log), "reads", reader, run_tag)
+        # The entry of a single run is net already.
+        net = log if len(missed) == 1 else self._netted(log, ["table_name", *FEED_COLUMNS])
+        return self.warehouse.write(net, "reads", reader, run_tag)
 
     @staticmethod
-    def _netted(log: DataFrame) -> DataFrame:
-        return log.groupBy("table_name", *FEED_COLUMNS).agg(F.sum("change").alias("change")).where("change <> 0")
+    def _netted(log: DataFrame, cols) -> DataFrame:
+        return log.groupBy(*cols).agg(F.sum("change").alias("change")).where("change <> 0")
 
 
 def bronze_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,14 @@ def test_each_days_bronze_is_computed_once(spark, small_dir):
         assert all("/replayed_bronze/" in file for table in bronze.values() for file in table.inputFiles())
 
 
+def test_change_log_compares_stored_tables(spark, small_dir, monkeypatch):
+    compared, append = [], change_feed.ChangeFeed.append
+    monkeypatch.setattr(change_feed.ChangeFeed, "append", lambda feed, before, after, tag: compared.extend(
+        [*before.values(), *after.values()]) or append(feed, before, after, tag))
+    change_feed.bronze_change_feed(spark, small_dir)
+    assert compared and all("/replayed_bronze/" in file for table in compared for file in table.inputFiles())
+
+
 def test_literal_replay_opens_one_load_day_at_a_time(spark, small_dir, monkeypatch):
     opened, insert = [], as_written.literal_bronze_insert
     monkeypatch.setattr(as_written, "literal_bronze_insert", lambda stage, *args, **options: opened.append(

@@ -88,6 +88,20 @@ def test_every_character_is_encoded_as_by_the_public_library(vocabulary_file):
         assert codec.encode(text) == wanted.ids
 
 
+def test_new_words_of_many_texts_are_merged_together(vocabulary_file, monkeypatch):
+    codec, library = bpe.BytePairCodec.read(vocabulary_file), tokenizers.Tokenizer.from_file(vocabulary_file)
+    texts = [" ".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghiklmnost"))[:k]
+                      for k in range(1, 40)) + f" É{i}日本, ΑΣ <|endoftext|>x\x1c" for i in range(60)]
+    alone, encode_piece = [], codec._encode_piece
+    monkeypatch.setattr(codec, "_encode_piece", lambda piece: alone.append(piece) or encode_piece(piece))
+    wanted = [found.ids for found in library.encode_batch([*texts, ""], add_special_tokens=False)]
+    assert list(codec.encode_all([*texts, ""])) == wanted
+    assert alone and all(len(piece.encode()) > bpe.SHORT_BYTES for piece in alone)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 100)
+    assert list(codec.encode_all([*texts, ""])) == wanted and [codec.encode(text) for text in texts] == wanted[:-1]
+    assert len(codec.known) <= 100
+
+
 def test_length_totals_for_every_limit(table, vocabulary_file):
     docs = table([(prose(i, i % 7),) for i in range(40)] + [(None,)], "text string")
     codec = bpe.BytePairCodec.read(vocabulary_file)
